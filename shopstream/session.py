@@ -37,7 +37,8 @@ def build_session(app_name: str = "shopstream", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    builder = builder.config("spark.sql.session.timeZone", "UTC").config("spark.ui.enabled", "false")
+    builder = (builder.config("spark.sql.session.timeZone", "UTC").config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**RESULT_SETTINGS, **SCALE_SETTINGS}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

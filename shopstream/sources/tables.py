@@ -67,3 +67,32 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and return the written table.
+
+    Cuts the lineage: later actions read the files instead of recomputing,
+    which matters when the plan calls a language model or holds a
+    nondeterministic time stamp.
+    """
+    schema = df.schema
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the data files below ``folder`` (names starting with '_' or '.' skipped)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            found.append(status.getPath().toString())
+    return sorted(found)
