@@ -128,3 +128,39 @@ def flagged_user_review(users: DataFrame, flags: DataFrame) -> DataFrame:
     return (per_user.join(users.where(F.col("user_id").isNotNull()), "user_id", "left")
             .select("user_id", "total_sessions", "total_purchase_sessions", "lifetime_revenue",
                     "purchase_rate", "flag_types", "flags"))
+
+
+# Reference SQL (DuckDB dialect) over the anomaly log, used to test the
+# operators above; the log table is named session_anomalies.
+
+ANOMALY_SUMMARY_SQL = """
+SELECT anomaly_type,
+       count(*) AS flags,
+       (SELECT count(*) FROM session_anomalies) AS total_flags
+FROM session_anomalies
+GROUP BY anomaly_type
+"""
+
+ANOMALY_FEED_SQL = """
+SELECT session_id, user_id, anomaly_type, ai_reasoning, flagged_at,
+       CASE WHEN session_id IS NOT NULL THEN 'Session ' || substr(session_id, 1, 8) || '...'
+            WHEN user_id IS NOT NULL THEN 'User ' || substr(user_id, 1, 8) || '...'
+       END AS label
+FROM session_anomalies
+ORDER BY flagged_at DESC
+"""
+
+DEDUPE_ANOMALY_LOG_SQL = """
+WITH ranked AS (
+    SELECT session_id, user_id, anomaly_type, ai_reasoning, flagged_at,
+           row_number() OVER (PARTITION BY session_id, user_id, anomaly_type
+                              ORDER BY flagged_at DESC, ai_reasoning ASC NULLS LAST) AS rn,
+           count(*) OVER (PARTITION BY session_id, user_id, anomaly_type) AS times_logged,
+           min(flagged_at) OVER (PARTITION BY session_id, user_id, anomaly_type) AS first_flagged_at,
+           max(flagged_at) OVER (PARTITION BY session_id, user_id, anomaly_type) AS last_flagged_at
+    FROM session_anomalies
+)
+SELECT session_id, user_id, anomaly_type, ai_reasoning, times_logged, first_flagged_at, last_flagged_at
+FROM ranked
+WHERE rn = 1
+"""

@@ -191,3 +191,22 @@ def intent_rubric_agreement(intents: DataFrame, sessions: DataFrame) -> DataFram
     return (latest.join(rubric, "session_id", "inner")
             .groupBy("logged_intent", "rubric_intent")
             .agg(F.count(F.lit(1)).alias("sessions")))
+
+
+# Reference SQL (DuckDB dialect) over the intent log, used to test the
+# operators above; the log table is named session_intent.
+
+LATEST_INTENT_PER_SESSION_SQL = """
+WITH ranked AS (
+    SELECT session_id, intent, reasoning, classified_at,
+           row_number() OVER (PARTITION BY session_id
+                              ORDER BY classified_at DESC, intent ASC NULLS LAST,
+                                       reasoning ASC NULLS LAST) AS rn,
+           count(*) OVER (PARTITION BY session_id) AS label_rows
+    FROM session_intent
+    WHERE session_id IS NOT NULL
+)
+SELECT session_id, intent, reasoning, classified_at, label_rows
+FROM ranked
+WHERE rn = 1
+"""

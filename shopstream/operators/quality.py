@@ -165,3 +165,15 @@ def duplicate_event_report(staged: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("distinct_payloads"),
                  F.min("first").alias("first_arrival"), F.max("last").alias("last_arrival"))
             .where(F.col("copies") > 1))
+
+
+# Reference SQL (DuckDB dialect) for the check over the intent log.
+
+CHECK_UNCLASSIFIED_SQL = """
+SELECT 'AI classification failures' AS check_name,
+       CASE WHEN n > 3 THEN 'FAIL' ELSE 'PASS' END AS status,
+       CASE WHEN n > 3 THEN CAST(n AS VARCHAR) || ' sessions the AI could not classify'
+            ELSE CAST(n AS VARCHAR) || ' unclassified sessions (within normal range)' END AS details,
+       n AS metric
+FROM (SELECT count(*) FILTER (WHERE intent = 'unclassified') AS n FROM session_intent)
+"""
