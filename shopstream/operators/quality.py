@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions import json as J
+from shopstream.functions.rows import select_where
 
 
 def _result(df_metric: DataFrame, name: str, fail_when: Column, fail_text: str, pass_text: str) -> DataFrame:
@@ -110,19 +111,20 @@ def failure_prompts(report: DataFrame) -> DataFrame:
 def field_cast_failures(raw: DataFrame) -> DataFrame:
     """For price and timestamp: staged rows holding a non-null value, and those that did not convert."""
     doc = F.col("event_data")
-    kept = raw.where(J.is_object(doc) & J.has_key(doc, "event_type"))
 
     def present(key: str) -> Column:
         value = F.try_variant_get(doc, f"$.{key}", "variant")
         return value.isNotNull() & ~F.is_variant_null(value)
 
-    price_present = present("price")
-    ts_present = present("timestamp")
+    kept = select_where(raw, J.is_object(doc) & J.has_key(doc, "event_type"), [
+        present("price").alias("price_present"), J.price_field(doc).isNull().alias("price_failed"),
+        present("timestamp").alias("ts_present"), J.timestamp_field(doc).isNull().alias("ts_failed"),
+    ])
     counts = kept.agg(
-        F.count_if(price_present).alias("pp"),
-        F.count_if(price_present & J.price_field(doc).isNull()).alias("pf"),
-        F.count_if(ts_present).alias("tp"),
-        F.count_if(ts_present & J.timestamp_field(doc).isNull()).alias("tf"),
+        F.count_if(F.col("price_present")).alias("pp"),
+        F.count_if(F.col("price_present") & F.col("price_failed")).alias("pf"),
+        F.count_if(F.col("ts_present")).alias("tp"),
+        F.count_if(F.col("ts_present") & F.col("ts_failed")).alias("tf"),
     )
     return counts.select(F.inline(F.array(
         F.struct(F.lit("price").alias("field_name"), F.col("pp").alias("present_rows"),
@@ -135,8 +137,8 @@ def field_cast_failures(raw: DataFrame) -> DataFrame:
 def payload_key_profile(raw: DataFrame) -> DataFrame:
     """Per top-level key of object documents: messages holding it, and how many hold JSON null."""
     doc = F.col("event_data")
-    entries = (raw.where(J.is_object(doc))
-               .select(F.explode(F.try_variant_get(doc, "$", "map<string,variant>")).alias("key_name", "value")))
+    # a document that is not an object casts to a NULL map and yields no entries
+    entries = raw.select(F.explode(F.try_variant_get(doc, "$", "map<string,variant>")).alias("key_name", "value"))
     return (entries.groupBy("key_name")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(F.is_variant_null(F.col("value"))).alias("null_messages")))
@@ -145,10 +147,9 @@ def payload_key_profile(raw: DataFrame) -> DataFrame:
 def event_type_counts(raw: DataFrame) -> DataFrame:
     """Messages per raw event type and whether the key exists, over object documents."""
     doc = F.col("event_data")
-    return (raw.where(J.is_object(doc))
-            .groupBy(J.text_field(doc, "event_type").alias("event_type"),
-                     J.has_key(doc, "event_type").alias("key_present"))
-            .agg(F.count(F.lit(1)).alias("messages")))
+    objects = select_where(raw, J.is_object(doc), [J.text_field(doc, "event_type").alias("event_type"),
+                                                  J.has_key(doc, "event_type").alias("key_present")])
+    return objects.groupBy("event_type", "key_present").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def duplicate_event_report(staged: DataFrame) -> DataFrame:

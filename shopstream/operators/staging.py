@@ -9,11 +9,12 @@ row-local: no shuffle, so it runs at scan speed and splits with the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream import schemas
 from shopstream.functions import json as J
+from shopstream.functions.rows import select_where
 from shopstream.functions.timeutil import naive_utc
 from shopstream.session import configure
 
@@ -60,9 +61,14 @@ def stage_events(raw: DataFrame, keep_keys: bool = False) -> DataFrame:
     Nothing is deduplicated.  With ``keep_keys`` the message keys stay in front
     for joins back to the topic.
     """
-    kept = raw.where(J.is_object(F.col("event_data")) & J.has_key(F.col("event_data"), "event_type"))
-    flat = flatten_events(kept)
-    return flat if keep_keys else flat.select(*STAGED_COLUMNS)
+    doc = F.col("event_data")
+    keys = [F.col("msg_partition"), F.col("msg_offset")] if keep_keys else []
+    return select_where(raw, stageable(doc), [*keys, *event_columns(doc), F.col("loaded_at")])
+
+
+def stageable(doc) -> Column:
+    """True for documents that staging keeps: JSON objects holding an ``event_type`` key."""
+    return F.coalesce(J.is_object(doc) & J.has_key(doc, "event_type"), F.lit(False))
 
 
 def stage_messages(messages: DataFrame) -> DataFrame:
@@ -75,10 +81,10 @@ def stage_messages(messages: DataFrame) -> DataFrame:
     spark = configure(messages.sparkSession)
     doc = J.strict_json(F.col("payload"))
     with_doc = messages.select("msg_partition", "msg_offset", "msg_ts", "payload", doc.alias("event_data"))
-    kept = with_doc.where(J.is_object(F.col("event_data")) & J.has_key(F.col("event_data"), "event_type"))
-    return kept.select("msg_partition", "msg_offset", "msg_ts", "payload",
-                       *event_columns(F.col("event_data")),
-                       naive_utc(F.col("msg_ts"), spark).alias("loaded_at"))
+    cols = [F.col(c) for c in ("msg_partition", "msg_offset", "msg_ts", "payload")]
+    return select_where(with_doc, stageable(F.col("event_data")),
+                        [*cols, *event_columns(F.col("event_data")),
+                         naive_utc(F.col("msg_ts"), spark).alias("loaded_at")])
 
 
 def quarantine_corrupt_messages(messages: DataFrame) -> DataFrame:
@@ -89,9 +95,8 @@ def quarantine_corrupt_messages(messages: DataFrame) -> DataFrame:
     reason = (F.when(F.col("doc").isNull(), "not_json")
               .when(~J.is_object(F.col("doc")), "not_object")
               .when(~J.has_key(F.col("doc"), "event_type"), "no_event_type"))
-    return (with_doc.withColumn("reason", reason)
-            .where(F.col("reason").isNotNull())
-            .drop("doc"))
+    cols = [F.col(c) for c in ("msg_partition", "msg_offset", "msg_ts", "payload")]
+    return select_where(with_doc, ~stageable(F.col("doc")), [*cols, reason.alias("reason")])
 
 
 def encode_events(events: DataFrame) -> DataFrame:

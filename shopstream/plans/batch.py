@@ -25,6 +25,12 @@ def _t(spark: SparkSession, folder: str) -> ShopTables:
     return ShopTables(spark, folder)
 
 
+def _shared(spark: SparkSession, folder: str) -> ShopTables:
+    """Tables for reports that read the staged events more than once."""
+    return ShopTables(spark, folder, reuse=True)
+
+
+
 # Staging -----------------------------------------------------------------------
 
 def parse_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +60,7 @@ def build_session_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_user_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return _t(spark, folder).fct_users
+    return _shared(spark, folder).fct_users
 
 
 def user_product_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,11 +94,11 @@ def recent_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_users(spark: SparkSession, folder: str) -> DataFrame:
-    return R.top_users(_t(spark, folder).fct_users)
+    return R.top_users(_shared(spark, folder).fct_users)
 
 
 def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return R.top_customers_by_revenue(_t(spark, folder).fct_users)
+    return R.top_customers_by_revenue(_shared(spark, folder).fct_users)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,25 +138,25 @@ def fast_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_activity_users(spark: SparkSession, folder: str) -> DataFrame:
-    return N.high_activity_users(_t(spark, folder).fct_users)
+    return N.high_activity_users(_shared(spark, folder).fct_users)
 
 
 def perfect_converters(spark: SparkSession, folder: str) -> DataFrame:
-    return N.perfect_converters(_t(spark, folder).fct_users)
+    return N.perfect_converters(_shared(spark, folder).fct_users)
 
 
 def detect_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
+    t = _shared(spark, folder)
     return N.detect_anomalies(t.fct_sessions, t.fct_users)
 
 
 def new_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
+    t = _shared(spark, folder)
     return N.new_anomaly_flags(N.detect_anomalies(t.fct_sessions, t.fct_users), t.session_anomalies)
 
 
 def explain_anomalies(spark: SparkSession, folder: str, backend=None) -> DataFrame:
-    t = _t(spark, folder)
+    t = _shared(spark, folder)
     flags = N.anomaly_prompts(N.detect_anomalies(t.fct_sessions, t.fct_users))
     explained = complete(flags, "prompt", backend or RuleBackend(), reply_col="ai_reasoning")
     return explained.select(*N.FLAG_COLUMNS, "ai_reasoning")
@@ -169,7 +175,7 @@ def dedupe_anomaly_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flagged_user_review(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
+    t = _shared(spark, folder)
     return N.flagged_user_review(t.fct_users, N.detect_anomalies(t.fct_sessions, t.fct_users))
 
 

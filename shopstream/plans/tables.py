@@ -15,17 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstream import schemas
 from shopstream.operators import sessions as S
 from shopstream.operators import staging, users
-from shopstream.session import configure
-from shopstream.sources.tables import read_table
+from shopstream.session import configure, job_folder
+from shopstream.sources.tables import materialize, read_table
 from shopstream.sources.topic import read_topic
 
 
 class ShopTables:
-    """Source tables and derived models of one table folder."""
+    """Source tables and derived models of one table folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``reuse`` the staged events (and with ``reuse_raw`` also the decoded
+    raw events) are written once to a folder under ``spark.checkpoint.dir``
+    when first needed, so a report that reads them several times (user
+    facts, the anomaly rules, the quality report) decodes the JSON payloads
+    once and scans typed columns afterwards.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, reuse: bool = False, reuse_raw: bool = False):
         self.spark = configure(spark)
         self.folder = folder.rstrip("/")
+        self.reuse = reuse or reuse_raw
+        self.reuse_raw = reuse_raw
+        self._work = job_folder(spark, "models") if self.reuse else None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -54,11 +64,13 @@ class ShopTables:
     # Derived models ----------------------------------------------------------
     @cached_property
     def raw_events(self) -> DataFrame:
-        return staging.parse_raw_messages(self.topic_messages)
+        raw = staging.parse_raw_messages(self.topic_messages)
+        return materialize(raw, f"{self._work}/raw_events") if self.reuse_raw else raw
 
     @cached_property
     def stg_events(self) -> DataFrame:
-        return staging.stage_events(self.raw_events)
+        staged = staging.stage_events(self.raw_events)
+        return materialize(staged, f"{self._work}/stg_events") if self.reuse else staged
 
     @cached_property
     def fct_sessions(self) -> DataFrame:

@@ -9,8 +9,18 @@ from shopstream import schemas
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """The delivered messages as a batch table (``msg_partition, msg_offset, msg_ts, payload``)."""
-    return spark.read.schema(schemas.TOPIC_MESSAGES).parquet(path)
+    """The delivered messages as a batch table (``msg_partition, msg_offset, msg_ts, payload``).
+
+    Decoding the payloads is the CPU-heavy step of every report.  A large
+    topic table arrives in many file splits and decodes in parallel as it
+    is read; a table stored as fewer splits than the cluster has cores is
+    spread over all cores first, which costs one small shuffle.
+    """
+    df = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
