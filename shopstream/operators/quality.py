@@ -89,10 +89,39 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
                           F.col("metric").cast("bigint").alias("metric"))
 
 
+def raw_event_checks(raw: DataFrame) -> DataFrame:
+    """``Null critical fields`` and ``Duplicate events`` from one pass over the raw events.
+
+    Rows are grouped by event id value with their count of rows missing a
+    critical field; the missing count is the sum over groups and the
+    repeated ids are the groups with more than one row.  One scan and one
+    shuffle of ids serve both checks, and the single result row is split
+    into the two check rows.
+    """
+    per_id = (raw.groupBy(event_id_value(F.col("event_data")).alias("event_id_json"))
+              .agg(F.count(F.lit(1)).alias("copies"),
+                   F.count_if(missing_critical_fields(raw)).alias("missing")))
+    totals = per_id.agg(F.coalesce(F.sum("missing"), F.lit(0)).cast("bigint").alias("missing"),
+                        F.count_if(F.col("copies") > 1).alias("repeated"))
+
+    def row(name: str, metric: Column, fail_text: str, pass_text: str) -> Column:
+        failed = metric > 0
+        return F.struct(F.lit(name).alias("check_name"),
+                        F.when(failed, "FAIL").otherwise("PASS").alias("status"),
+                        F.when(failed, F.format_string(fail_text, metric)).otherwise(F.lit(pass_text))
+                        .alias("details"),
+                        metric.cast("bigint").alias("metric"))
+
+    return totals.select(F.inline(F.array(
+        row("Null critical fields", F.col("missing"), "%d raw events missing event_type or session_id",
+            "No missing critical fields found"),
+        row("Duplicate events", F.col("repeated"), "%d duplicate event_id(s) found", "No duplicate events found"),
+    )))
+
+
 def quality_report(raw: DataFrame, sessions: DataFrame, intents: DataFrame) -> DataFrame:
     """The four checks as one table, every check evaluated."""
-    return (check_null_fields(raw)
-            .unionByName(check_duplicate_events(raw))
+    return (raw_event_checks(raw)
             .unionByName(check_negative_duration(sessions))
             .unionByName(check_unclassified(intents)))
 

@@ -155,3 +155,53 @@ def user_facts(facts, staged):
             first_seen=min(starts) if starts else None, last_seen=max(starts) if starts else None,
         )
     return out
+
+
+def raw_checks(payloads):
+    """(missing critical fields, repeated event id values) over raw payload texts."""
+    missing = 0
+    ids = defaultdict(int)
+    for text in payloads:
+        doc = strict_document(text)
+        obj = doc if isinstance(doc, dict) else None
+        if obj is None or "event_type" not in obj or "session_id" not in obj:
+            missing += 1
+        key = None if obj is None or "event_id" not in obj else json.dumps(obj["event_id"], sort_keys=True)
+        ids[key] += 1
+    return missing, sum(1 for n in ids.values() if n > 1)
+
+
+def key_profile(payloads):
+    """{key: (messages holding it, messages holding JSON null)} over object documents."""
+    out = defaultdict(lambda: [0, 0])
+    for text in payloads:
+        doc = strict_document(text)
+        if isinstance(doc, dict):
+            for k, v in doc.items():
+                out[k][0] += 1
+                out[k][1] += v is None
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def quarantine_reasons(payloads):
+    reasons = []
+    for text in payloads:
+        doc = strict_document(text)
+        if doc is _MISSING:
+            reasons.append("not_json")
+        elif not isinstance(doc, dict):
+            reasons.append("not_object")
+        elif "event_type" not in doc:
+            reasons.append("no_event_type")
+        else:
+            reasons.append(None)
+    return reasons
+
+
+def parse_reply(reply):
+    """(intent, reasoning) by the reply rules, Python str.strip() for outer white space."""
+    text = reply.strip()
+    doc = strict_document(text)
+    if isinstance(doc, dict) and "intent" in doc and "reasoning" in doc:
+        return _text(doc, "intent"), _text(doc, "reasoning")
+    return "unclassified", "Could not parse model response: " + text[:100]
