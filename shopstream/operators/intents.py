@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.timeutil import ntz_micros
-
 from shopstream.functions import json as J
 from shopstream.functions.text import strip_outer_whitespace
+from shopstream.functions.timeutil import ntz_micros
+from shopstream.session import configure
 
 INTENT_LABELS = ("browsing", "comparison_shopping", "abandoned_cart", "ready_to_buy")
 UNCLASSIFIED = "unclassified"
@@ -73,12 +73,14 @@ def parsed_reply(reply: Column) -> tuple[Column, Column]:
 
 def parse_intent(replies: DataFrame) -> DataFrame:
     """``reply_id, session_id, intent, reasoning`` for each raw model reply."""
+    configure(replies.sparkSession)
     intent, reasoning = parsed_reply(F.col("reply"))
     return replies.select("reply_id", "session_id", intent.alias("intent"), reasoning.alias("reasoning"))
 
 
 def reply_parse_summary(replies: DataFrame) -> DataFrame:
     """Per model: replies, unparseable ones, and ones whose label is outside the four known labels."""
+    configure(replies.sparkSession)
     intent, _ = parsed_reply(F.col("reply"))
     return (replies.select("model", intent.alias("intent"))
             .groupBy("model")
