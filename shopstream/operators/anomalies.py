@@ -9,7 +9,7 @@ never collected or cross-joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import short_label
@@ -22,12 +22,21 @@ FLAG_KEY = ["session_id", "user_id", "anomaly_type"]
 FLAG_COLUMNS = FLAG_KEY + ["details"]
 
 
+def is_fast_purchase(max_seconds: int = 2) -> Column:
+    """True for a fact row that purchased within ``max_seconds``; a NULL duration is false."""
+    return F.coalesce((F.col("purchased") == 1) & (F.col("session_duration_seconds") <= max_seconds),
+                      F.lit(False))
+
+
+def fast_purchase_details() -> Column:
+    return F.format_string("Session went from view to purchase in %d seconds", F.col("session_duration_seconds"))
+
+
 def fast_purchases(sessions: DataFrame, max_seconds: int = 2) -> DataFrame:
     """Sessions that purchased and lasted at most ``max_seconds`` (a lone purchase counts)."""
-    return (sessions.where((F.col("purchased") == 1) & (F.col("session_duration_seconds") <= max_seconds))
+    return (sessions.where(is_fast_purchase(max_seconds))
             .select("session_id", "user_id", F.lit(FAST_PURCHASE).alias("anomaly_type"),
-                    F.format_string("Session went from view to purchase in %d seconds",
-                                    F.col("session_duration_seconds")).alias("details")))
+                    fast_purchase_details().alias("details")))
 
 
 def high_activity_users(users: DataFrame, sigmas: float = 2.0) -> DataFrame:

@@ -45,7 +45,10 @@ def live_session_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _live_sessions(spark, folder, "live_kpi_summary").kpi()
+    work = job_folder(spark, "live_kpi_summary")
+    figures = live.LiveKpi(spark, f"{work}/kpi")
+    figures.start(_topic(spark, folder), f"{work}/_checkpoint")
+    return figures.kpi()
 
 
 def streaming_fast_purchases(spark: SparkSession, folder: str) -> DataFrame:

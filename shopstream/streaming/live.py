@@ -9,9 +9,9 @@ bound (late events count however late), so the state holds every session;
 the RocksDB state store keeps it on local disk rather than the JVM heap.
 Each micro-batch's updated rows are written by ``foreachBatch`` into their
 own ``batch_id=N`` folder, overwritten if the batch is replayed, and the
-current table is the latest row per key.  Figures that depend on the whole
-table (KPIs, running quality counters, fast-purchase flags) are refreshed
-from that table after each batch.
+current table is the latest row per key.  Running figures (KPIs, quality
+counters) are kept as per-batch increments added to the previous totals, so
+no batch re-reads the history.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from shopstream import schemas
 from shopstream.functions import json as J
+from shopstream.functions.ratios import cart_to_purchase_pct
 from shopstream.functions.timeutil import naive_utc
 from shopstream.operators import anomalies as N
 from shopstream.operators import quality as Q
-from shopstream.operators import reports as R
 from shopstream.operators import sessions as S
 from shopstream.operators import staging
 from shopstream.session import configure
@@ -77,36 +77,50 @@ def live_stage_events(spark: SparkSession, messages: DataFrame, table: str, chec
 
 # Live session facts ----------------------------------------------------------------
 
+def _latest(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The row with the greatest ``batch_id`` of every key (NULL keys included)."""
+    order = Window.partitionBy(*key).orderBy(F.desc("batch_id"))
+    return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def _previous(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """The running-total row written by the latest batch before ``batch_id`` (empty if none)."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = read_table(spark, path).where(F.col("batch_id") < batch_id)
+    last = rows.select(F.max("batch_id")).scalar()
+    return rows.where(F.col("batch_id") == last).drop("batch_id")
+
+
 class LiveSessions:
     """Session facts kept current by a streaming aggregation, stored under ``root``.
 
-    ``root/updates/batch_id=N`` holds the rows each micro-batch changed;
-    ``root/kpi``, ``root/flags`` and ``root/counters`` hold the figures
-    refreshed after each batch.
+    ``root/updates/batch_id=N`` holds the fact rows micro-batch N changed and
+    ``root/flags/batch_id=N`` the fast-purchase state of those same keys, so
+    each batch writes work in proportion to what it touched.  Readers take
+    the latest row of every key.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_seconds: int = 2):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.updates = f"{self.root}/updates"
+        self.flags = f"{self.root}/flags"
+        self.max_seconds = max_seconds
 
     def current(self) -> DataFrame:
         """The current session facts: the latest updated row of every key."""
         if not table_exists(self.spark, self.updates):
             return self.spark.createDataFrame([], schemas.FCT_SESSIONS)
-        rows = read_table(self.spark, self.updates)
-        latest = Window.partitionBy(*S.SESSION_KEY).orderBy(F.desc("batch_id"))
-        return (rows.withColumn("rank", F.row_number().over(latest)).where(F.col("rank") == 1)
-                .select(*S.FACT_COLUMNS))
+        return _latest(read_table(self.spark, self.updates), S.SESSION_KEY).select(*S.FACT_COLUMNS)
 
     def _write_batch(self, updated: DataFrame, batch_id: int) -> None:
         path = f"{self.updates}/batch_id={batch_id}"
         S.with_duration(updated).write.mode("overwrite").parquet(path)
-        current = self.current()
-        stamp = F.lit(batch_id).cast("bigint").alias("batch_id")
-        R.kpi_summary(current).select(stamp, "*").write.mode("overwrite").parquet(
-            f"{self.root}/kpi/batch_id={batch_id}")
-        N.fast_purchases(current).write.mode("overwrite").parquet(f"{self.root}/flags/batch_id={batch_id}")
+        active = N.is_fast_purchase(self.max_seconds)
+        (read_table(self.spark, path)
+         .select(*S.SESSION_KEY, active.alias("active"), F.when(active, N.fast_purchase_details()).alias("details"))
+         .write.mode("overwrite").parquet(f"{self.flags}/batch_id={batch_id}"))
 
     def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True):
         """Run the streaming aggregation from ``messages`` (topic rows) into this table."""
@@ -118,74 +132,141 @@ class LiveSessions:
                   .foreachBatch(lambda df, batch_id: self._write_batch(df, batch_id)))
         return _run(writer, available_now)
 
+    def fast_purchase_flags(self) -> DataFrame:
+        """Sessions whose latest state is a fast purchase, as fast-purchase flag rows."""
+        if not table_exists(self.spark, self.flags):
+            return self.spark.createDataFrame([], schemas.ANOMALY_FLAGS)
+        latest = _latest(read_table(self.spark, self.flags), S.SESSION_KEY).where(F.col("active"))
+        return latest.select("session_id", "user_id", F.lit(N.FAST_PURCHASE).alias("anomaly_type"), "details")
+
+
+# Live headline figures -------------------------------------------------------------
+
+_KPI_TOTALS = ("total_sessions bigint, total_viewed bigint, total_cart bigint, total_purchased bigint, "
+               "total_revenue double")
+
+
+class LiveKpi:
+    """The headline figures kept current with work per micro-batch in proportion to the batch.
+
+    A session counts once, when its first event arrives, and once per funnel
+    stage, when its first event of that stage arrives: streaming
+    deduplication on ``(stage, session_id, user_id)`` keeps exactly those
+    rows.  Revenue is the sum of purchase prices, so each batch adds its own.
+    Each batch adds its counts to the totals of the batch before it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = configure(spark)
+        self.root = root.rstrip("/")
+        self.totals = f"{self.root}/kpi"
+
+    def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True):
+        use_rocksdb_state(self.spark)
+        staged = staging.stage_events(staging.parse_raw_messages(messages))
+        et = F.col("event_type")
+        stages = F.array_compact(F.array(
+            F.lit("session"), F.when(et == "view", F.lit("view")), F.when(et == "add_to_cart", F.lit("cart")),
+            F.when(et == "purchase", F.lit("purchase"))))
+        firsts = (staged.select(F.explode(stages).alias("kind"), *S.SESSION_KEY)
+                  .dropDuplicates(["kind", *S.SESSION_KEY])
+                  .select("kind", F.lit(None).cast("double").alias("amount")))
+        revenue = staged.where((et == "purchase") & F.col("price").isNotNull()).select(
+            F.lit("revenue").alias("kind"), F.col("price").alias("amount"))
+        writer = (firsts.unionByName(revenue).writeStream.outputMode("append")
+                  .option("checkpointLocation", checkpoint)
+                  .foreachBatch(lambda df, batch_id: self._write_batch(df, batch_id)))
+        return _run(writer, available_now)
+
+    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        k = F.col("kind")
+        delta = batch.agg(
+            F.count_if(k == "session").alias("total_sessions"), F.count_if(k == "view").alias("total_viewed"),
+            F.count_if(k == "cart").alias("total_cart"), F.count_if(k == "purchase").alias("total_purchased"),
+            F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_revenue"))
+        both = delta.unionByName(_previous(self.spark, self.totals, batch_id, _KPI_TOTALS))
+        totals = both.agg(*[F.sum(c).alias(c) for c in delta.columns])
+        (totals.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
+         .write.mode("overwrite").parquet(f"{self.totals}/batch_id={batch_id}"))
+
     def kpi(self) -> DataFrame:
         """The headline figures after the latest processed batch."""
-        rows = read_table(self.spark, f"{self.root}/kpi")
-        last = rows.select(F.max("batch_id")).scalar()
-        return rows.where(F.col("batch_id") == last).drop("batch_id")
-
-    def fast_purchase_flags(self) -> DataFrame:
-        """Fast-purchase flags as of the latest processed batch."""
-        rows = read_table(self.spark, f"{self.root}/flags")
-        last = rows.select(F.max("batch_id")).scalar()
-        return rows.where(F.col("batch_id") == last).drop("batch_id")
+        latest = _previous(self.spark, self.totals, 2 ** 62, _KPI_TOTALS)
+        zeros = self.spark.createDataFrame([(0, 0, 0, 0, 0.0)], _KPI_TOTALS)
+        totals = latest.unionByName(zeros).agg(*[F.sum(c).alias(c) for c in zeros.columns])
+        return totals.withColumn("cart_to_purchase_pct",
+                                 cart_to_purchase_pct(F.col("total_purchased"), F.col("total_cart")))
 
 
 # Running quality counters -------------------------------------------------------------
 
+_ADDITIVE = "messages bigint, corrupt_messages bigint, missing_critical bigint, staged_rows bigint"
+
+
 class LiveQualityCounters:
     """Data-quality counters over the whole stream, refreshed after each micro-batch.
 
-    The stream is aggregated per event id value (as JSON text; messages
-    without one share the NULL key) with message, corrupt, missing-field and
-    staged counts; the counters are sums over the latest row of every key,
-    and repeated ids are the keys with more than one message.
+    Two streaming queries share the checkpoint folder.  One adds each batch's
+    message, corrupt, missing-field and staged counts to the previous totals.
+    The other counts messages per event id value (as JSON text; messages
+    without one share the NULL value) in Spark's state store; an id that
+    reaches two messages is written once to ``repeated/``, found by an anti
+    join against the ids recorded by earlier batches.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
-        self.updates = f"{self.root}/updates"
-
-    def _latest(self) -> DataFrame:
-        rows = read_table(self.spark, self.updates)
-        latest = Window.partitionBy("event_id_json").orderBy(F.desc("batch_id"))
-        return rows.withColumn("rank", F.row_number().over(latest)).where(F.col("rank") == 1)
-
-    def _write_batch(self, updated: DataFrame, batch_id: int) -> None:
-        updated.write.mode("overwrite").parquet(f"{self.updates}/batch_id={batch_id}")
-        totals = self._latest().agg(
-            F.sum("messages").cast("bigint").alias("messages"),
-            F.sum("corrupt").cast("bigint").alias("corrupt_messages"),
-            F.sum("missing").cast("bigint").alias("missing_critical"),
-            F.count_if(F.col("messages") > 1).alias("duplicate_ids"),
-            F.sum("staged").cast("bigint").alias("staged_rows"),
-        )
-        totals.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").write.mode("overwrite").parquet(
-            f"{self.root}/counters/batch_id={batch_id}")
+        self.additive = f"{self.root}/additive"
+        self.repeated = f"{self.root}/repeated"
 
-    def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True):
-        use_rocksdb_state(self.spark)
+    def _flags(self, messages: DataFrame) -> DataFrame:
         raw = staging.parse_raw_messages(messages)
         doc = F.col("event_data")
-        per_message = raw.select(
+        return raw.select(
             Q.event_id_value(doc).alias("event_id_json"),
             F.col("event_data").isNull().cast("int").alias("corrupt"),
             Q.missing_critical_fields(raw).cast("int").alias("missing"),
-            F.coalesce((J.is_object(doc) & J.has_key(doc, "event_type")), F.lit(False)).cast("int").alias("staged"),
+            staging.stageable(doc).cast("int").alias("staged"),
         )
-        counts = per_message.groupBy("event_id_json").agg(
-            F.count(F.lit(1)).alias("messages"), F.sum("corrupt").alias("corrupt"),
-            F.sum("missing").alias("missing"), F.sum("staged").alias("staged"))
-        writer = (counts.writeStream.outputMode("update")
-                  .option("checkpointLocation", checkpoint)
-                  .foreachBatch(lambda df, batch_id: self._write_batch(df, batch_id)))
-        return _run(writer, available_now)
+
+    def _write_additive(self, batch: DataFrame, batch_id: int) -> None:
+        delta = batch.agg(F.count(F.lit(1)).alias("messages"),
+                          F.coalesce(F.sum("corrupt"), F.lit(0)).cast("bigint").alias("corrupt_messages"),
+                          F.coalesce(F.sum("missing"), F.lit(0)).cast("bigint").alias("missing_critical"),
+                          F.coalesce(F.sum("staged"), F.lit(0)).cast("bigint").alias("staged_rows"))
+        both = delta.unionByName(_previous(self.spark, self.additive, batch_id, _ADDITIVE))
+        (both.agg(*[F.sum(c).alias(c) for c in delta.columns])
+         .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
+         .write.mode("overwrite").parquet(f"{self.additive}/batch_id={batch_id}"))
+
+    def _write_repeated(self, counts: DataFrame, batch_id: int) -> None:
+        reached = counts.where(F.col("messages") > 1).select("event_id_json")
+        if table_exists(self.spark, self.repeated):
+            earlier = read_table(self.spark, self.repeated).where(F.col("batch_id") < batch_id).select(
+                "event_id_json")
+            reached = reached.join(earlier, reached["event_id_json"].eqNullSafe(earlier["event_id_json"]),
+                                   "left_anti")
+        reached.write.mode("overwrite").parquet(f"{self.repeated}/batch_id={batch_id}")
+
+    def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True):
+        use_rocksdb_state(self.spark)
+        flags = self._flags(messages)
+        additive = (flags.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/additive")
+                    .foreachBatch(lambda df, batch_id: self._write_additive(df, batch_id)))
+        counts = flags.groupBy("event_id_json").agg(F.count(F.lit(1)).alias("messages"))
+        repeated = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/repeated")
+                    .foreachBatch(lambda df, batch_id: self._write_repeated(df, batch_id)))
+        return [_run(additive, available_now), _run(repeated, available_now)]
 
     def counters(self) -> DataFrame:
-        rows = read_table(self.spark, f"{self.root}/counters")
-        last = rows.select(F.max("batch_id")).scalar()
-        return rows.where(F.col("batch_id") == last).drop("batch_id")
+        totals = _previous(self.spark, self.additive, 2 ** 62, _ADDITIVE)
+        zeros = self.spark.createDataFrame([(0, 0, 0, 0)], _ADDITIVE)
+        totals = totals.unionByName(zeros).agg(*[F.sum(c).alias(c) for c in zeros.columns])
+        repeated = (read_table(self.spark, self.repeated).select(F.count(F.lit(1))).scalar()
+                    if table_exists(self.spark, self.repeated) else F.lit(0).cast("bigint"))
+        return totals.select("messages", "corrupt_messages", "missing_critical",
+                             repeated.alias("duplicate_ids"), "staged_rows")
 
 
 def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -38,11 +38,38 @@ def test_live_sessions_equal_batch_across_batches_and_restart(spark, scratch):
     table = live.LiveSessions(spark, f"{scratch}/sessions")
     table.start(live.topic_stream(spark, src, max_files_per_trigger=1), f"{scratch}/ck")
     assert rows(table.current()) == rows(batch_facts(spark, GOLDEN_PAYLOADS))
-    assert rows(table.kpi()) == rows(R.kpi_summary(batch_facts(spark, GOLDEN_PAYLOADS)))
     flags = sorted(r.session_id for r in table.fast_purchase_flags().collect())
     assert flags == ["s1", "s3"]
 
 
+def test_live_kpi_equals_batch_across_batches_and_restart(spark, scratch):
+    src = f"{scratch}/topic"
+    write_parts(spark, src, [GOLDEN_PAYLOADS[10:], GOLDEN_PAYLOADS[5:10]])
+    figures = live.LiveKpi(spark, f"{scratch}/kpi")
+    assert tuple(figures.kpi().first()) == (0, 0, 0, 0, 0.0, 0.0)
+    figures.start(live.topic_stream(spark, src, max_files_per_trigger=1), f"{scratch}/ck")
+    topic(spark, GOLDEN_PAYLOADS[:5], start_offset=100).coalesce(1).write.mode("append").parquet(src)
+    figures = live.LiveKpi(spark, f"{scratch}/kpi")
+    figures.start(live.topic_stream(spark, src, max_files_per_trigger=1), f"{scratch}/ck")
+    got = figures.kpi().first()
+    expected = R.kpi_summary(batch_facts(spark, GOLDEN_PAYLOADS)).first()
+    assert tuple(got)[:4] == tuple(expected)[:4] and got.cart_to_purchase_pct == expected.cart_to_purchase_pct
+    assert abs(got.total_revenue - expected.total_revenue) < 1e-9
+
+
+def test_late_event_clears_a_fast_purchase_flag(spark, scratch):
+    from fixtures import event
+    src = f"{scratch}/topic"
+    first = [event("a", "u", "s", "view", "X", 1.0, "2024-01-01T10:00:00"),
+             event("b", "u", "s", "purchase", "X", 1.0, "2024-01-01T10:00:01")]
+    late = [event("c", "u", "s", "view", "X", 1.0, "2024-01-01T09:00:00")]
+    write_parts(spark, src, [first, late])
+    table = live.LiveSessions(spark, f"{scratch}/sessions")
+    table.start(live.topic_stream(spark, src, max_files_per_trigger=1), f"{scratch}/ck")
+    assert table.fast_purchase_flags().count() == 0
+    assert read_table(spark, f"{scratch}/sessions/flags").where("active").count() == 1
+
+
 def test_ingest_and_stage_resume_without_repeats(spark, scratch):
     src = f"{scratch}/topic"
     write_parts(spark, src, [GOLDEN_PAYLOADS[:7]])
