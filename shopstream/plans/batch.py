@@ -19,6 +19,9 @@ from shopstream.operators import reports as R
 from shopstream.operators import sessions as S
 from shopstream.operators import staging, users
 from shopstream.plans.tables import ShopTables
+from shopstream.session import job_folder
+from shopstream.sources.tables import materialize
+from shopstream.sources.topic import write_message_files
 
 
 def _t(spark: SparkSession, folder: str) -> ShopTables:
@@ -42,25 +45,33 @@ def flatten_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _t(spark, folder).stg_events
+    """The staged event table, written with its declared schema and read back."""
+    return materialize(_t(spark, folder).stg_events, f"{job_folder(spark, 'stg_events')}/stg_events")
 
 
 def quarantine_corrupt_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.quarantine_corrupt_messages(_t(spark, folder).topic_messages)
+    """Messages that cannot be staged, written to their own table and read back."""
+    quarantined = staging.quarantine_corrupt_messages(_t(spark, folder).topic_messages)
+    return materialize(quarantined, f"{job_folder(spark, 'quarantine')}/quarantined_messages")
 
 
 def encode_events(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.encode_events(_t(spark, folder).stg_events)
+    """Staged events encoded as JSON messages, written as text files and read back."""
+    path = f"{job_folder(spark, 'encode_events')}/messages"
+    write_message_files(staging.encode_events(_t(spark, folder).stg_events), path)
+    return spark.read.schema("value string").option("lineSep", "\n").text(path)
 
 
 # Facts -------------------------------------------------------------------------
 
 def build_session_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return _t(spark, folder).fct_sessions
+    """The session fact table, written and read back."""
+    return materialize(_t(spark, folder).fct_sessions, f"{job_folder(spark, 'fct_sessions')}/fct_sessions")
 
 
 def build_user_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return _shared(spark, folder).fct_users
+    """The user fact table, written and read back."""
+    return materialize(_shared(spark, folder).fct_users, f"{job_folder(spark, 'fct_users')}/fct_users")
 
 
 def user_product_views(spark: SparkSession, folder: str) -> DataFrame:

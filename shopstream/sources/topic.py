@@ -74,3 +74,17 @@ def kafka_messages(raw: DataFrame) -> DataFrame:
         F.col("timestamp").alias("msg_ts"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def write_message_files(encoded: DataFrame, path: str) -> None:
+    """Write encoded messages (a ``value`` column) as UTF-8 text files, one message per line."""
+    encoded.select("value").write.mode("append").option("lineSep", "\n").text(path)
+
+
+def write_kafka(encoded: DataFrame, bootstrap_servers: str, topic: str = "ecommerce_events") -> None:
+    """Publish encoded messages (a ``value`` column) to the event topic.
+
+    Needs the Kafka connector on the classpath.
+    """
+    (encoded.select(F.col("value").cast("binary").alias("value")).write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
