@@ -1,11 +1,16 @@
 """Incremental loads: merging new messages into session facts, and loading exported files.
 
-Parquet has no in-place MERGE, so the session fact table is kept as
-numbered versions (copy on write) with a small log of merged batches: a
-merge writes the next version and then records the batch, and readers take
-the latest recorded version.  A merge that dies half way leaves an
-unrecorded folder that the retry simply writes past, and a batch already
-recorded is skipped.
+The session fact table is a Parquet table partitioned by ``arrival_date``,
+the arrival date of the batch that first brought the session.  That date
+never changes once given, so a merge only adds rows to partitions: it finds
+the partitions of the sessions it touches by scanning the key columns,
+folds the new facts into the rows of those partitions only, and replaces
+just those partitions with Spark's dynamic partition overwrite.  New
+messages mostly belong to recent sessions, so a merge rewrites recent
+partitions rather than the whole table.  The merged partitions are first
+written to a staging folder named after the batch; a merge that stops half
+way is finished from that folder on the next try, and a batch recorded in
+``_batches`` is skipped.
 """
 
 from __future__ import annotations
@@ -16,16 +21,28 @@ from pyspark.sql import types as T
 
 from shopstream import schemas
 from shopstream.functions import json as J
-from shopstream.functions.timeutil import naive_utc
+from shopstream.functions.timeutil import naive_utc, seconds_crossed
 from shopstream.operators import sessions as S
 from shopstream.operators import staging
 from shopstream.session import configure
 from shopstream.sources.tables import list_files, read_or_empty, read_table, table_exists
 
-_BATCH_LOG = T.StructType([
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("version", T.IntegerType()),
-])
+_BATCH_LOG = T.StructType([T.StructField("batch_id", T.StringType())])
+_LAYOUT = "arrival_date"
+
+
+def batch_facts(messages: DataFrame) -> DataFrame:
+    """Session facts of a batch of topic messages with the ``arrival_date`` of each session's first message."""
+    staged = staging.stage_events(staging.parse_raw_messages(messages))
+    facts = staged.groupBy(*S.SESSION_KEY).agg(*S.session_aggregates(),
+                                                F.to_date(F.min("loaded_at")).alias(_LAYOUT))
+    return (facts.withColumn("session_duration_seconds", seconds_crossed(F.col("session_start"),
+                                                                         F.col("session_end")))
+            .select(*S.FACT_COLUMNS, _LAYOUT))
+
+
+def _key_match(left: DataFrame, right: DataFrame):
+    return [left[k].eqNullSafe(right[k]) for k in S.SESSION_KEY]
 
 
 class SessionFactTable:
@@ -34,62 +51,67 @@ class SessionFactTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self.data = f"{self.root}/data"
         self.batches_path = f"{self.root}/_batches"
 
-    def _batches(self) -> DataFrame:
-        return read_or_empty(self.spark, self.batches_path, _BATCH_LOG)
-
-    def current_version(self) -> int | None:
-        latest = self._batches().agg(F.max("version")).first()[0]
-        return None if latest is None else int(latest)
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:06d}"
+    def _stored(self) -> DataFrame:
+        schema = T.StructType(schemas.FCT_SESSIONS.fields + [T.StructField(_LAYOUT, T.DateType())])
+        return read_or_empty(self.spark, self.data, schema)
 
     def read(self) -> DataFrame:
-        """The facts of the latest recorded version."""
-        version = self.current_version()
-        if version is None:
-            return self.spark.createDataFrame([], schemas.FCT_SESSIONS)
-        return read_table(self.spark, self._version_path(version), schemas.FCT_SESSIONS)
-
-    def _next_version(self) -> int:
-        used = [int(p.rsplit("v=", 1)[1].split("/", 1)[0]) for p in list_files(self.spark, self.root)
-                if "/v=" in p]
-        recorded = self.current_version() or 0
-        return max([recorded, *used]) + 1
-
-    def _record(self, batch_id: str, version: int) -> None:
-        self.spark.createDataFrame([(batch_id, version)], _BATCH_LOG).write.mode("append").parquet(
-            self.batches_path)
+        """The current session facts."""
+        return self._stored().select(*S.FACT_COLUMNS)
 
     def has_batch(self, batch_id: str) -> bool:
-        return self._batches().where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def initialise(self, facts: DataFrame, batch_id: str = "initial") -> DataFrame:
-        """Write ``facts`` as the first version, unless the batch is already recorded."""
-        if not self.has_batch(batch_id):
-            version = self._next_version()
-            facts.select(*S.FACT_COLUMNS).write.mode("overwrite").parquet(self._version_path(version))
-            self._record(batch_id, version)
-        return self.read()
+        batches = read_or_empty(self.spark, self.batches_path, _BATCH_LOG)
+        return batches.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def _record(self, batch_id: str) -> None:
+        self.spark.createDataFrame([(batch_id,)], _BATCH_LOG).write.mode("append").parquet(self.batches_path)
+
+    def initialise(self, messages: DataFrame, batch_id: str = "initial") -> DataFrame:
+        """Build the table from a first batch of messages, unless that batch is recorded."""
+        return self.merge(messages, batch_id)
 
     def merge(self, messages: DataFrame, batch_id: str) -> DataFrame:
-        """Fold the facts of a new message batch into the table; a repeated batch id changes nothing.
+        """Fold the facts of a new message batch into the table; a recorded batch id changes nothing.
 
-        Old and new fact rows of a key are combined with the same aggregates
-        that built them (max of flags and products, sums of revenue and
-        events, min start, max end), so the result equals a full rebuild.
+        Old and new rows of a session are combined with the aggregates that
+        built them (max of flags and products, sums of revenue and events,
+        min start, max end), so the result equals a full rebuild.
         """
         if self.has_batch(batch_id):
             return self.read()
-        batch_facts = S.session_facts(staging.stage_events(staging.parse_raw_messages(messages)))
-        merged = S.combine_session_facts(self.read().unionByName(batch_facts))
-        version = self._next_version()
-        merged.write.mode("overwrite").parquet(self._version_path(version))
-        self._record(batch_id, version)
+        staging_path = f"{self.root}/_staging/{batch_id}"
+        if not table_exists(self.spark, f"{staging_path}/_SUCCESS"):
+            self._stage_partitions(batch_facts(messages), staging_path)
+        merged = read_table(self.spark, staging_path)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(_LAYOUT).parquet(self.data))
+        self._record(batch_id)
         return self.read()
 
+    def _stage_partitions(self, fresh: DataFrame, staging_path: str) -> None:
+        stored = self._stored()
+        keys = fresh.select(*S.SESSION_KEY)
+        touched = stored.select(*S.SESSION_KEY, _LAYOUT).join(keys, _key_match(stored, keys), "left_semi")
+        # touched sessions keep the partition they already have
+        f, t = fresh.alias("f"), touched.alias("t")
+        placed = (f.join(t, [F.col(f"f.{k}").eqNullSafe(F.col(f"t.{k}")) for k in S.SESSION_KEY], "left")
+                  .select(*[F.col(f"f.{c}") for c in S.FACT_COLUMNS],
+                          F.coalesce(F.col(f"t.{_LAYOUT}"), F.col(f"f.{_LAYOUT}")).alias(_LAYOUT)))
+        dates = [r[0] for r in placed.select(_LAYOUT).distinct().collect()]
+        known = [d for d in dates if d is not None]
+        in_place = stored.where(F.col(_LAYOUT).isin(known) | (F.col(_LAYOUT).isNull() if None in dates
+                                                              else F.lit(False)))
+        combined = (in_place.unionByName(placed)
+                    .groupBy(*S.SESSION_KEY)
+                    .agg(*S.merge_aggregates(), F.max(_LAYOUT).alias(_LAYOUT)))
+        combined = combined.withColumn("session_duration_seconds",
+                                       seconds_crossed(F.col("session_start"), F.col("session_end")))
+        (combined.select(*S.FACT_COLUMNS, _LAYOUT).write.mode("overwrite").partitionBy(_LAYOUT)
+         .parquet(staging_path))
+
 
 # Exported message files ----------------------------------------------------------
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -6,6 +7,7 @@ from fixtures import GOLDEN_PAYLOADS, topic
 from shopstream.operators import sessions as S
 from shopstream.operators import staging
 from shopstream.plans import incremental
+from shopstream.sources.tables import list_files
 
 
 def facts_of(spark, msgs):
@@ -17,16 +19,43 @@ def test_merge_equals_rebuild_and_repeats_are_no_ops(spark, scratch):
     old = msgs.where(F.col("msg_offset") % 2 == 0)
     new = msgs.where(F.col("msg_offset") % 2 == 1)
     table = incremental.SessionFactTable(spark, f"{scratch}/facts")
-    table.initialise(facts_of(spark, old))
+    table.initialise(old)
     merged = table.merge(new, "b1")
     expected = sorted(map(str, facts_of(spark, msgs).collect()))
     assert sorted(map(str, merged.collect())) == expected
-    version = table.current_version()
     again = table.merge(new, "b1")
-    assert table.current_version() == version
     assert sorted(map(str, again.collect())) == expected
 
 
+def test_merge_rewrites_only_touched_partitions(spark, scratch):
+    day1 = topic(spark, GOLDEN_PAYLOADS[:7], arrival=dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
+    day2 = topic(spark, GOLDEN_PAYLOADS[7:12], start_offset=7,
+                 arrival=dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc))
+    late = topic(spark, GOLDEN_PAYLOADS[12:], start_offset=12,
+                 arrival=dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc))
+    table = incremental.SessionFactTable(spark, f"{scratch}/facts")
+    table.initialise(day1)
+    table.merge(day2, "day2")
+    stamp = {p: os.path.getmtime(p.replace("file:", "")) for p in list_files(spark, f"{scratch}/facts/data")}
+    table.merge(late, "late")
+    after = {p: os.path.getmtime(p.replace("file:", "")) for p in list_files(spark, f"{scratch}/facts/data")}
+    untouched = [p for p in stamp if "arrival_date=2024-01-01" in p]
+    assert untouched and all(after.get(p) == stamp[p] for p in untouched)
+    all_msgs = day1.unionByName(day2).unionByName(late)
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, facts_of(spark, all_msgs).collect()))
+
+
+def test_interrupted_merge_finishes_from_its_staging_folder(spark, scratch):
+    msgs = topic(spark, GOLDEN_PAYLOADS)
+    old = msgs.where(F.col("msg_offset") < 8)
+    new = msgs.where(F.col("msg_offset") >= 8)
+    table = incremental.SessionFactTable(spark, f"{scratch}/facts")
+    table.initialise(old)
+    table._stage_partitions(incremental.batch_facts(new), f"{scratch}/facts/_staging/b2")
+    finished = table.merge(new, "b2")
+    assert sorted(map(str, finished.collect())) == sorted(map(str, facts_of(spark, msgs).collect()))
+
+
 def test_file_load_numbers_lines_and_skips_loaded_files(spark, scratch):
     src = f"{scratch}/export"
     lines = GOLDEN_PAYLOADS + ["not json", ""]
