@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.backends import complete
 from shopstream.functions.text import short_label
 from shopstream.functions.timeutil import ntz_micros
 
@@ -92,6 +93,16 @@ def anomaly_prompts(flags: DataFrame) -> DataFrame:
     return flags.withColumn("prompt", prompt)
 
 
+def explain_anomalies(flags: DataFrame, backend) -> DataFrame:
+    """Flags with ``ai_reasoning``, the backend's one-sentence reply to each flag's prompt.
+
+    Equal type and details give equal prompts, so each distinct flag text is
+    sent once.
+    """
+    explained = complete(anomaly_prompts(flags), "prompt", backend, reply_col="ai_reasoning")
+    return explained.select(*flags.columns, F.coalesce(F.col("ai_reasoning"), F.lit("")).alias("ai_reasoning"))
+
+
 def anomaly_feed(log: DataFrame) -> DataFrame:
     """Every logged flag, newest first, with a display label for its session or user."""
     label = F.coalesce(short_label("Session", F.col("session_id")), short_label("User", F.col("user_id")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.backends import complete
 from shopstream.functions import json as J
 from shopstream.functions.rows import select_where
 
@@ -137,6 +138,14 @@ def failure_prompts(report: DataFrame) -> DataFrame:
     return report.withColumn("prompt", F.when(F.col("status") == "FAIL", prompt))
 
 
+def explain_failures(report: DataFrame, backend) -> DataFrame:
+    """Report rows with ``ai_explanation``: the backend's reply for FAIL rows, NULL for PASS rows."""
+    explained = complete(failure_prompts(report), "prompt", backend, reply_col="ai_explanation")
+    return explained.select(*report.columns,
+                            F.when(F.col("status") == "FAIL", F.coalesce(F.col("ai_explanation"), F.lit("")))
+                            .alias("ai_explanation"))
+
+
 def field_cast_failures(raw: DataFrame) -> DataFrame:
     """For price and timestamp: staged rows holding a non-null value, and those that did not convert."""
     doc = F.col("event_data")

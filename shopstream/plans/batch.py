@@ -9,7 +9,6 @@ DataFrame built from the whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopstream.backends import RuleBackend, complete
 from shopstream.operators import anomalies as N
@@ -168,9 +167,7 @@ def new_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def explain_anomalies(spark: SparkSession, folder: str, backend=None) -> DataFrame:
     t = _shared(spark, folder)
-    flags = N.anomaly_prompts(N.detect_anomalies(t.fct_sessions, t.fct_users))
-    explained = complete(flags, "prompt", backend or RuleBackend(), reply_col="ai_reasoning")
-    return explained.select(*N.FLAG_COLUMNS, "ai_reasoning")
+    return N.explain_anomalies(N.detect_anomalies(t.fct_sessions, t.fct_users), backend or RuleBackend())
 
 
 def anomaly_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,9 +220,8 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def explain_failures(spark: SparkSession, folder: str, backend=None) -> DataFrame:
     t = _t(spark, folder)
-    report = Q.failure_prompts(Q.quality_report(t.raw_events, t.fct_sessions, t.session_intent))
-    explained = complete(report, "prompt", backend or RuleBackend(), reply_col="ai_explanation")
-    return explained.select("check_name", "status", "details", "metric", "ai_explanation")
+    return Q.explain_failures(Q.quality_report(t.raw_events, t.fct_sessions, t.session_intent),
+                              backend or RuleBackend())
 
 
 def field_cast_failures(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream import schemas
-from shopstream.functions import json as J
 from shopstream.functions.ratios import cart_to_purchase_pct
 from shopstream.functions.timeutil import naive_utc
 from shopstream.operators import anomalies as N

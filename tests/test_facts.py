@@ -117,3 +117,13 @@ def test_favourite_ties_take_the_smallest_name_and_null_last(spark):
     fav = {r.user_id: (r.product_name, r.view_count)
            for r in users.most_viewed_product(users.user_product_views(rows)).collect()}
     assert fav == {"u": ("a", 1), "v": (None, 1)}
+
+
+def test_models_publish_as_views_and_tables(spark, scratch):
+    from shopstream.plans import jobs
+    msgs = topic(spark, GOLDEN_PAYLOADS)
+    jobs.publish_models(spark, msgs)
+    assert spark.table("fct_sessions").count() == 7 and spark.table("fct_users").count() == 4
+    counts = {r.model_name: r.row_count for r in jobs.publish_models(spark, msgs, "table", f"{scratch}/marts").collect()}
+    assert counts == {"stg_events": 14, "fct_sessions": 7, "fct_users": 4}
+    assert spark.sql("SELECT sum(total_events) FROM fct_sessions").first()[0] == 14
