@@ -22,12 +22,14 @@ def _topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_raw_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message appended to the raw event table by a checkpointed stream."""
     work = job_folder(spark, "ingest_raw_events")
     live.ingest_raw_events(spark, _topic(spark, folder), f"{work}/raw_events", f"{work}/_checkpoint")
     return read_table(spark, f"{work}/raw_events")
 
 
 def live_stage_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged events appended as messages stream in."""
     work = job_folder(spark, "live_stage_events")
     live.live_stage_events(spark, _topic(spark, folder), f"{work}/stg_events", f"{work}/_checkpoint")
     return read_table(spark, f"{work}/stg_events")
@@ -41,10 +43,12 @@ def _live_sessions(spark: SparkSession, folder: str, name: str) -> live.LiveSess
 
 
 def live_session_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Session facts kept current by a streaming aggregation."""
     return _live_sessions(spark, folder, "live_session_facts").current()
 
 
 def live_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures kept current while events stream in."""
     work = job_folder(spark, "live_kpi_summary")
     figures = live.LiveKpi(spark, f"{work}/kpi")
     figures.start(_topic(spark, folder), f"{work}/_checkpoint")
@@ -52,11 +56,13 @@ def live_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_fast_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Fast-purchase flags of the current session state of a stream."""
     return _live_sessions(spark, folder, "streaming_fast_purchases").fast_purchase_flags().select(
         *N.FLAG_COLUMNS)
 
 
 def streaming_quality_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Running data-quality counters over the whole stream."""
     work = job_folder(spark, "streaming_quality_counters")
     counters = live.LiveQualityCounters(spark, f"{work}/quality")
     counters.start(_topic(spark, folder), f"{work}/_checkpoint")
