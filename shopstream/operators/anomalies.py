@@ -184,3 +184,18 @@ SELECT session_id, user_id, anomaly_type, ai_reasoning, times_logged, first_flag
 FROM ranked
 WHERE rn = 1
 """
+
+
+def fast_purchase_rates(sessions: DataFrame, max_seconds: int = 2) -> DataFrame:
+    """Per day of session start: sessions, purchasing sessions, fast purchases and their share.
+
+    Shows on which days scripted buying happens, next to the ordinary
+    purchase volume of the same day.
+    """
+    return (sessions.groupBy(F.to_date("session_start").alias("session_date"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.sum("purchased").cast("bigint").alias("purchase_sessions"),
+                 F.count_if(is_fast_purchase(max_seconds)).alias("fast_purchases"))
+            .withColumn("fast_share_of_purchases",
+                        F.try_divide(F.col("fast_purchases").cast("double"),
+                                     F.nullif(F.col("purchase_sessions"), F.lit(0)))))

@@ -212,3 +212,18 @@ SELECT session_id, intent, reasoning, classified_at, label_rows
 FROM ranked
 WHERE rn = 1
 """
+
+
+def label_latency(intents: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per labelled session row: seconds from the session's last event to its first label.
+
+    Tells how far the labelling job runs behind the traffic; negative values
+    mean a session was labelled while it was still active.
+    """
+    first = (intents.where(F.col("session_id").isNotNull()).groupBy("session_id")
+             .agg(F.min("classified_at").alias("first_classified_at")))
+    facts = sessions.where(F.col("session_id").isNotNull() & F.col("session_end").isNotNull()).select(
+        "session_id", "user_id", "session_end")
+    latency = (ntz_micros(F.col("first_classified_at")) - ntz_micros(F.col("session_end"))) / F.lit(1_000_000.0)
+    return facts.join(first, "session_id", "inner").select(
+        "session_id", "user_id", "session_end", "first_classified_at", latency.alias("latency_seconds"))

@@ -162,3 +162,38 @@ def daily_event_volume(staged_with_arrival: DataFrame) -> DataFrame:
 def arrival_time(messages: DataFrame) -> DataFrame:
     """Topic messages with ``arrival`` as naive UTC time, for joins back to staging."""
     return messages.withColumn("arrival", naive_utc(F.col("msg_ts"), messages.sparkSession))
+
+
+def price_drift(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product id with a catalog price: priced events, events off the catalog price, largest gap.
+
+    Client-side prices that differ from the catalog point at stale apps or
+    tampered requests; ``max_abs_difference`` sizes the worst case.
+    """
+    catalog = products.where(F.col("price").isNotNull()).select(
+        "product_id", F.col("price").alias("catalog_price"))
+    priced = (events.where(F.col("product_id").isNotNull() & F.col("price").isNotNull())
+              .groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("n")))
+    joined = priced.join(catalog, "product_id", "inner")
+    gap = F.abs(F.col("price") - F.col("catalog_price"))
+    return (joined.groupBy("product_id", "catalog_price")
+            .agg(F.sum("n").alias("priced_events"),
+                 F.coalesce(F.sum(F.when(gap > F.lit(1e-9), F.col("n"))), F.lit(0)).alias("off_catalog_events"),
+                 F.max(gap).alias("max_abs_difference")))
+
+
+def busiest_user_share(events: DataFrame) -> DataFrame:
+    """Per event date: the user with the most staged events and that user's share of the day's events.
+
+    One account holding a large share of a day's traffic is the signature
+    of a bot; ties go to the smallest user id.
+    """
+    day = F.to_date("event_timestamp")
+    per_user = (events.where(F.col("event_timestamp").isNotNull() & F.col("user_id").isNotNull())
+                .groupBy(day.alias("event_date"), "user_id").agg(F.count(F.lit(1)).alias("user_events")))
+    per_day = per_user.groupBy("event_date").agg(
+        F.sum("user_events").alias("day_events"),
+        F.min(F.struct((-F.col("user_events")).alias("neg"), F.col("user_id").alias("user_id"))).alias("top"))
+    return per_day.select("event_date", F.col("top.user_id").alias("user_id"),
+                          (-F.col("top.neg")).alias("user_events"), "day_events",
+                          ((-F.col("top.neg")) / F.col("day_events")).alias("share"))

@@ -354,3 +354,25 @@ def intent_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return I.intent_coverage(t.fct_sessions, t.session_intent)
 
+
+
+def price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Events whose price differs from the catalog price, per product."""
+    t = _t(spark, folder)
+    return R.price_drift(t.stg_events, t.products)
+
+
+def busiest_user_share(spark: SparkSession, folder: str) -> DataFrame:
+    """The most active user of each day and that user's share of the day's events."""
+    return R.busiest_user_share(_t(spark, folder).stg_events)
+
+
+def label_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds from each labelled session's last event to its first label."""
+    t = _t(spark, folder)
+    return I.label_latency(t.session_intent, t.fct_sessions)
+
+
+def fast_purchase_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fast purchases per day of session start, as a share of purchasing sessions."""
+    return N.fast_purchase_rates(_t(spark, folder).fct_sessions)

@@ -81,3 +81,12 @@ def test_flagged_user_review(spark):
     review = N.flagged_user_review(user_table, flags).collect()
     assert len(review) == 1
     assert review[0].flag_types == [N.PERFECT_CONVERSION, N.FAST_PURCHASE] and review[0].flags == 3
+
+
+def test_fast_purchase_rates_per_day(spark):
+    facts, _ = golden(spark)
+    rows = N.fast_purchase_rates(facts).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.sessions, r.purchase_sessions, r.fast_purchases) == (7, 3, 2)
+    assert abs(r.fast_share_of_purchases - 2 / 3) < 1e-12

@@ -149,3 +149,12 @@ def test_log_views(spark):
     assert agreement == {("abandoned_cart", "ready_to_buy"): 1, ("unclassified", "comparison_shopping"): 1}
     recent = I.recent_classifications(I.intent_feed(log, facts), 2).collect()
     assert [r.classified_at for r in recent] == [t2, t2]
+
+
+def test_label_latency_uses_the_first_label(spark):
+    facts = golden_facts(spark)
+    log = spark.createDataFrame([("s1", "browsing", "r", dt.datetime(2024, 1, 1, 10, 1, 2, 900000)),
+                                 ("s1", "browsing", "r", dt.datetime(2024, 1, 2)),
+                                 ("nope", "browsing", "r", dt.datetime(2024, 1, 2))], schemas.SESSION_INTENT)
+    rows = I.label_latency(log, facts).collect()
+    assert [(r.session_id, r.latency_seconds) for r in rows] == [("s1", 60.0)]

@@ -83,3 +83,26 @@ def test_lateness_is_arrival_minus_event_time(spark):
                                for i in range(-5, 995)])
     q = {r.percentile: r.lateness_seconds for r in R.lateness_quantiles(rows).collect()}
     assert abs(q[0.5] - 495) <= 2 and abs(q[0.999] - 994) <= 2
+
+
+def test_price_drift_counts_events_off_the_catalog(spark):
+    staged = staged_rows(spark, [
+        ("1", "u", "s", "view", "P1", "x", 5.0, None), ("2", "u", "s", "view", "P1", "x", 5.5, None),
+        ("3", "u", "s", "view", "P1", "x", 4.0, None), ("4", "u", "s", "view", "P2", "y", None, None),
+        ("5", "u", "s", "view", "P9", "z", 1.0, None),
+    ])
+    catalog = spark.createDataFrame([("P1", "One", 5.0), ("P2", "Two", 7.5), ("P3", "Three", None)],
+                                    schemas.PRODUCTS)
+    rows = {r.product_id: (r.priced_events, r.off_catalog_events, r.max_abs_difference)
+            for r in R.price_drift(staged, catalog).collect()}
+    assert rows == {"P1": (3, 2, 1.0)}
+
+
+def test_busiest_user_share_per_day(spark):
+    day1, day2 = ts("2024-01-01 10:00:00"), ts("2024-01-02 10:00:00")
+    staged = staged_rows(spark, [(str(i), "bot", "s", "view", "P", "x", 1.0, day1) for i in range(6)]
+                         + [("a", "u1", "s", "view", "P", "x", 1.0, day1), ("b", "u2", "t", "view", "P", "x", 1.0, day2),
+                            ("c", "u1", "t", "view", "P", "x", 1.0, day2), ("d", None, "t", "view", "P", "x", 1.0, day2)])
+    rows = {str(r.event_date): (r.user_id, r.user_events, r.day_events, r.share)
+            for r in R.busiest_user_share(staged).collect()}
+    assert rows == {"2024-01-01": ("bot", 6, 7, 6 / 7), "2024-01-02": ("u1", 1, 2, 0.5)}
