@@ -150,8 +150,8 @@ def flagged_user_review(users: DataFrame, flags: DataFrame) -> DataFrame:
                     "purchase_rate", "flag_types", "flags"))
 
 
-# Reference SQL (DuckDB dialect) over the anomaly log, used to test the
-# operators above; the log table is named session_anomalies.
+# The same anomaly log reports written in DuckDB SQL; the tests run them
+# over the log table (named session_anomalies) and compare with the operators.
 
 ANOMALY_SUMMARY_SQL = """
 SELECT anomaly_type,

@@ -195,8 +195,8 @@ def intent_rubric_agreement(intents: DataFrame, sessions: DataFrame) -> DataFram
             .agg(F.count(F.lit(1)).alias("sessions")))
 
 
-# Reference SQL (DuckDB dialect) over the intent log, used to test the
-# operators above; the log table is named session_intent.
+# The latest-label report written in DuckDB SQL; the tests run it over the
+# log table (named session_intent) and compare with the operator.
 
 LATEST_INTENT_PER_SESSION_SQL = """
 WITH ranked AS (

@@ -206,7 +206,7 @@ def duplicate_event_report(staged: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-# Reference SQL (DuckDB dialect) for the check over the intent log.
+# The classification-failure check written in DuckDB SQL, for the tests.
 
 CHECK_UNCLASSIFIED_SQL = """
 SELECT 'AI classification failures' AS check_name,

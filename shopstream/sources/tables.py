@@ -49,8 +49,8 @@ def append_log(df: DataFrame, path: str, schema: T.StructType, stamp_col: str |
                now: Column | None = None) -> DataFrame:
     """Append rows to a log table, creating it if absent, stamped with the insert time.
 
-    Returns the rows as written (read back from a materialised copy is left to
-    the caller; the returned frame is the one that was appended).
+    Returns the appended frame.  It is lazy: callers that need the rows again
+    should pass in a written table, so that nothing is computed twice.
     """
     spark = df.sparkSession
     if stamp_col is not None:

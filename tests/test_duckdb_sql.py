@@ -1,4 +1,4 @@
-"""The log reports against their reference SQL, run by DuckDB over the same Parquet files."""
+"""The log reports against the same reports in DuckDB SQL, over the same Parquet files."""
 
 import math
 import os
@@ -34,7 +34,7 @@ def normal(value):
 
 
 @pytest.mark.parametrize("name, sql, query", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, sql, query):
+def test_matches_duckdb_sql(spark, name, sql, query):
     for folder in folders():
         con = duckdb.connect()
         for table in ("session_intent", "session_anomalies"):

@@ -24,6 +24,7 @@ def replies(spark, texts):
 
 
 def test_reply_parsing(spark):
+    # made-up model replies, well formed and broken
     texts = ['{"intent": "browsing", "reasoning": "r"}', '  \n{"intent": "browsing", "reasoning": "r"}\n ',
              '{"intent": "other", "reasoning": "r"}', '```json\n{"intent": "browsing", "reasoning": "r"}\n```',
              'Sure! {"intent": "browsing", "reasoning": "r"}', '{"intent": "browsing"}', '[1]', '',

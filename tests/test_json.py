@@ -13,6 +13,7 @@ def parse(spark, texts):
 
 
 def test_documents_must_be_exactly_one_json_value(spark):
+    # made-up payloads, several of them deliberately broken
     texts = ['{"a": 1}', '  {"a": 1}\n', '{"a": 1} trailing', '{"a": 1}]', '{"a": 1}, 0]', '[1, 2]', 'null',
              '"text"', '7', '', None, 'not json', '{"a": NaN}', "{'a': 1}", '{"a": 01}', '{"a": 1,}',
              '{"a": 1', '[{"a": 1}]]', '{"a": "]"}']

@@ -15,6 +15,7 @@ def test_golden_messages_stage_fourteen_rows(spark):
 
 
 def test_corrupt_payload_is_kept_aside(spark):
+    # made-up messages, some deliberately not JSON
     msgs = topic(spark, ["not json", '{"a": 1}', None, "[1, 2]", '{"event_type": "view"}', '{"a": 1} x'])
     raw = staging.parse_raw_messages(msgs).orderBy("msg_offset").collect()
     assert [r.corrupt_payload for r in raw] == ["not json", None, None, None, None, '{"a": 1} x']
