@@ -97,7 +97,9 @@ class LiveSessions:
     ``root/updates/batch_id=N`` holds the fact rows micro-batch N changed and
     ``root/flags/batch_id=N`` the fast-purchase state of those same keys, so
     each batch writes work in proportion to what it touched.  Readers take
-    the latest row of every key.
+    the latest row of every key.  :meth:`compact` folds the updates so far
+    into a snapshot; later reads start from the newest snapshot and only
+    scan the update folders written after it.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_seconds: int = 2):
@@ -105,13 +107,40 @@ class LiveSessions:
         self.root = root.rstrip("/")
         self.updates = f"{self.root}/updates"
         self.flags = f"{self.root}/flags"
+        self.snapshots = f"{self.root}/snapshots"
         self.max_seconds = max_seconds
 
+    def _snapshot(self) -> tuple[int, DataFrame | None]:
+        if not table_exists(self.spark, self.snapshots):
+            return -1, None
+        done = read_table(self.spark, self.snapshots).where(F.col("complete"))
+        upto = done.select(F.max("upto")).first()[0]
+        if upto is None:
+            return -1, None
+        rows = done.where(F.col("upto") == upto).select(*S.FACT_COLUMNS,
+                                                          F.lit(upto).cast("bigint").alias("batch_id"))
+        return int(upto), rows
+
     def current(self) -> DataFrame:
-        """The current session facts: the latest updated row of every key."""
+        """The current session facts: the latest row of every key."""
+        upto, snapshot = self._snapshot()
+        if not table_exists(self.spark, self.updates):
+            if snapshot is None:
+                return self.spark.createDataFrame([], schemas.FCT_SESSIONS)
+            return snapshot.select(*S.FACT_COLUMNS)
+        rows = read_table(self.spark, self.updates).where(F.col("batch_id") > upto)
+        rows = rows.select(*S.FACT_COLUMNS, F.col("batch_id").cast("bigint").alias("batch_id"))
+        if snapshot is not None:
+            rows = snapshot.unionByName(rows)
+        return _latest(rows, S.SESSION_KEY).select(*S.FACT_COLUMNS)
+
+    def compact(self) -> None:
+        """Write the current facts as a snapshot covering every batch written so far."""
         if not table_exists(self.spark, self.updates):
-            return self.spark.createDataFrame([], schemas.FCT_SESSIONS)
-        return _latest(read_table(self.spark, self.updates), S.SESSION_KEY).select(*S.FACT_COLUMNS)
+            return
+        upto = read_table(self.spark, self.updates).select(F.max("batch_id")).first()[0]
+        path = f"{self.snapshots}/upto={upto}"
+        self.current().withColumn("complete", F.lit(True)).write.mode("overwrite").parquet(path)
 
     def _write_batch(self, updated: DataFrame, batch_id: int) -> None:
         path = f"{self.updates}/batch_id={batch_id}"

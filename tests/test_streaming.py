@@ -42,6 +42,19 @@ def test_live_sessions_equal_batch_across_batches_and_restart(spark, scratch):
     assert flags == ["s1", "s3"]
 
 
+def test_compacted_sessions_stay_equal_to_batch(spark, scratch):
+    src = f"{scratch}/topic"
+    write_parts(spark, src, [GOLDEN_PAYLOADS[:6], GOLDEN_PAYLOADS[6:11]])
+    table = live.LiveSessions(spark, f"{scratch}/sessions")
+    table.start(live.topic_stream(spark, src, max_files_per_trigger=1), f"{scratch}/ck")
+    table.compact()
+    topic(spark, GOLDEN_PAYLOADS[11:], start_offset=50).coalesce(1).write.mode("append").parquet(src)
+    table.start(live.topic_stream(spark, src, max_files_per_trigger=1), f"{scratch}/ck")
+    assert rows(table.current()) == rows(batch_facts(spark, GOLDEN_PAYLOADS))
+    table.compact()
+    assert rows(table.current()) == rows(batch_facts(spark, GOLDEN_PAYLOADS))
+
+
 def test_live_kpi_equals_batch_across_batches_and_restart(spark, scratch):
     src = f"{scratch}/topic"
     write_parts(spark, src, [GOLDEN_PAYLOADS[10:], GOLDEN_PAYLOADS[5:10]])
