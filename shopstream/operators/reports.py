@@ -137,19 +137,29 @@ def lateness_quantiles(staged_with_arrival: DataFrame, percentiles=(0.5, 0.9, 0.
         F.col("q").alias("lateness_seconds"))))
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct users per event date from HyperLogLog++ sketches (relative error ``rsd``)."""
+def _distinct_users(rsd: float | None):
+    """Exact distinct users, or a HyperLogLog++ estimate with relative error ``rsd``.
+
+    The exact count plans as two aggregations (distinct pairs, then counts),
+    which shuffles each distinct pair once; the sketch keeps a fixed-size
+    buffer per group instead, at the price of small errors on small groups.
+    """
+    return F.count_distinct("user_id") if rsd is None else F.approx_count_distinct("user_id", rsd)
+
+
+def approx_daily_active_users(events: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct users per event date (exact by default, or sketched with ``rsd``)."""
     return (events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
             .groupBy(F.to_date("event_timestamp").alias("event_date"))
-            .agg(F.approx_count_distinct("user_id", rsd).alias("active_users")))
+            .agg(_distinct_users(rsd).alias("active_users")))
 
 
-def approx_product_reach(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct viewers per product id from HyperLogLog++ sketches."""
+def approx_product_reach(events: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct viewers per product id (exact by default, or sketched with ``rsd``)."""
     return (events.where((F.col("event_type") == F.lit("view")) & F.col("product_id").isNotNull()
                          & F.col("user_id").isNotNull())
             .groupBy("product_id")
-            .agg(F.approx_count_distinct("user_id", rsd).alias("viewers")))
+            .agg(_distinct_users(rsd).alias("viewers")))
 
 
 def daily_event_volume(staged_with_arrival: DataFrame) -> DataFrame:
