@@ -245,3 +245,83 @@ def test_intent_log_views(odd, model):
     cov = I.intent_coverage(odd.fct_sessions, odd.session_intent).first()
     with_id = [k for k in facts if k[0] is not None]
     assert (cov.sessions, cov.labelled) == (len(with_id), sum(1 for k in with_id if k[0] in labelled_ids))
+
+
+def test_delivery_and_volume_reports(odd):
+    from collections import defaultdict
+
+    from shopstream.operators import reports as R
+    msgs = odd.topic_messages.collect()
+    copies = defaultdict(list)
+    volume = defaultdict(lambda: [0, set()])
+    for m in msgs:
+        doc = brute.strict_document(m.payload)
+        if not (isinstance(doc, dict) and "event_type" in doc):
+            continue
+        eid = brute._text(doc, "event_id")
+        if eid is not None:
+            copies[eid].append(m)
+        day = m.msg_ts.astimezone(__import__("datetime").timezone.utc).date()
+        v = volume[(day, brute._text(doc, "event_type"))]
+        v[0] += 1
+        if brute._text(doc, "user_id") is not None:
+            v[1].add(brute._text(doc, "user_id"))
+    expected = {e: (len(ms), len({m.payload for m in ms})) for e, ms in copies.items() if len(ms) > 1}
+    got = {r.event_id: (r.copies, r.distinct_payloads)
+           for r in Q.duplicate_event_report(odd.staged_with_message).collect()}
+    assert got == expected
+    daily = {(r.arrival_date, r.event_type): (r.events, r.users) for r in R.daily_event_volume(odd.stg_events).collect()}
+    assert daily == {k: (v[0], len(v[1])) for k, v in volume.items()}
+
+
+def test_rankings_and_pending_order(odd, model):
+    from shopstream.operators import reports as R
+    _, facts, user_rows = model
+    rows = list(facts.values())
+
+    def nf(x):
+        return (x is None, x or "")
+
+    recent = sorted(rows, key=lambda r: (r["session_start"] is None,
+                                         -(r["session_start"].timestamp() if r["session_start"] else 0),
+                                         r["session_id"] is not None, r["session_id"] or "",
+                                         r["user_id"] is not None, r["user_id"] or ""))[:20]
+    got = [(r.session_id, r.user_id) for r in R.recent_sessions(odd.fct_sessions).collect()]
+    assert got == [(r["session_id"], r["user_id"]) for r in recent]
+    top = sorted(user_rows.values(), key=lambda u: (-u["total_sessions"],) + nf(u["user_id"]))[:10]
+    assert [r.user_id for r in R.top_users(odd.fct_users).collect()] == [u["user_id"] for u in top]
+    labelled = {r.session_id for r in odd.session_intent.collect()}
+    pending = sorted((r for r in rows if r["session_id"] is not None and r["session_id"] not in labelled),
+                     key=lambda r: (r["session_start"] is not None, r["session_start"] or 0,
+                                    r["session_id"], r["user_id"] is not None, r["user_id"] or ""))[:20]
+    got = [(r.session_id, r.user_id) for r in I.pending_sessions(odd.fct_sessions, odd.session_intent).collect()]
+    assert got == [(r["session_id"], r["user_id"]) for r in pending]
+
+
+def test_uniqueness_checks_and_reply_summary(odd, model):
+    staged, _, _ = model
+    ids = Counter(r[0] for r in staged if r[0] is not None)
+    assert Q.check_unique(odd.stg_events, "event_id").first().metric == sum(1 for n in ids.values() if n > 1)
+    assert Q.check_not_null(odd.stg_events, "session_id").first().metric == sum(1 for r in staged if r[2] is None)
+    known = {"browsing", "comparison_shopping", "abandoned_cart", "ready_to_buy"}
+    per_model = {}
+    for r in odd.model_replies.collect():
+        intent, _ = brute.parse_reply(r.reply)
+        c = per_model.setdefault(r.model, [0, 0, 0])
+        c[0] += 1
+        c[1] += intent == "unclassified"
+        c[2] += intent is None or (intent not in known and intent != "unclassified")
+    got = {r.model: [r.replies, r.unclassified, r.unknown_label]
+           for r in I.reply_parse_summary(odd.model_replies).collect()}
+    assert got == per_model
+
+
+def test_new_flags_skip_logged_ones(odd, model):
+    from shopstream.operators import anomalies as N
+    logged = {(r.session_id, r.user_id, r.anomaly_type) for r in odd.session_anomalies.collect()}
+    flags = N.detect_anomalies(odd.fct_sessions, odd.fct_users)
+    expected = sorted(((r.session_id, r.user_id, r.anomaly_type) for r in flags.collect()
+                       if (r.session_id, r.user_id, r.anomaly_type) not in logged), key=repr)
+    got = sorted(((r.session_id, r.user_id, r.anomaly_type)
+                  for r in N.new_anomaly_flags(flags, odd.session_anomalies).collect()), key=repr)
+    assert got == expected
