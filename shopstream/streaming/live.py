@@ -160,12 +160,20 @@ class LiveSessions:
                   .foreachBatch(lambda df, batch_id: self._write_batch(df, batch_id)))
         return _run(writer, available_now)
 
-    def fast_purchase_flags(self) -> DataFrame:
-        """Sessions whose latest state is a fast purchase, as fast-purchase flag rows."""
+    def flag_changes(self) -> DataFrame:
+        """The fast-purchase state written for the sessions of each batch (``active`` true or false)."""
         if not table_exists(self.spark, self.flags):
-            return self.spark.createDataFrame([], schemas.ANOMALY_FLAGS)
-        latest = _latest(read_table(self.spark, self.flags), S.SESSION_KEY).where(F.col("active"))
-        return latest.select("session_id", "user_id", F.lit(N.FAST_PURCHASE).alias("anomaly_type"), "details")
+            return self.spark.createDataFrame([], "session_id string, user_id string, active boolean, "
+                                                  "details string, batch_id int")
+        return read_table(self.spark, self.flags)
+
+    def fast_purchase_flags(self) -> DataFrame:
+        """Sessions whose current state is a fast purchase, as fast-purchase flag rows.
+
+        Read from the current facts, which start from the newest snapshot; a
+        flag that a late event cleared is absent.
+        """
+        return N.fast_purchases(self.current(), self.max_seconds)
 
 
 # Live headline figures -------------------------------------------------------------

@@ -90,3 +90,15 @@ def test_fast_purchase_rates_per_day(spark):
     r = rows[0]
     assert (r.sessions, r.purchase_sessions, r.fast_purchases) == (7, 3, 2)
     assert abs(r.fast_share_of_purchases - 2 / 3) < 1e-12
+
+
+def test_logging_twice_adds_nothing_unless_asked(spark, scratch):
+    from shopstream.plans import jobs
+    from shopstream.sources.tables import read_table
+    facts, user_table = golden(spark)
+    log = f"{scratch}/session_anomalies"
+    first = jobs.detect_and_log_anomalies(spark, facts, user_table, log)
+    assert first.count() == 3 and first.where("ai_reasoning is null or flagged_at is null").count() == 0
+    assert jobs.detect_and_log_anomalies(spark, facts, user_table, log).count() == 0
+    assert jobs.detect_and_log_anomalies(spark, facts, user_table, log, skip_existing=False).count() == 3
+    assert read_table(spark, log).count() == 6

@@ -80,7 +80,8 @@ def test_late_event_clears_a_fast_purchase_flag(spark, scratch):
     table = live.LiveSessions(spark, f"{scratch}/sessions")
     table.start(live.topic_stream(spark, src, max_files_per_trigger=1), f"{scratch}/ck")
     assert table.fast_purchase_flags().count() == 0
-    assert read_table(spark, f"{scratch}/sessions/flags").where("active").count() == 1
+    changes = table.flag_changes().orderBy("batch_id").collect()
+    assert [r.active for r in changes] == [True, False]
 
 
 def test_ingest_and_stage_resume_without_repeats(spark, scratch):
