@@ -47,6 +47,23 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def read_event_stream(spark: SparkSession, fmt: str = "kafka", **options: str) -> DataFrame:
+    """Subscribe to the event topic from its first message, as topic message rows.
+
+    ``fmt="kafka"`` needs ``bootstrap_servers`` (and optionally ``topic`` and
+    other Kafka options); ``fmt="parquet"`` needs ``path``, a folder (or one
+    file) of topic message tables.
+    """
+    if fmt == "kafka":
+        servers = options.pop("bootstrap_servers")
+        topic = options.pop("topic", "ecommerce_events")
+        return read_kafka_stream(spark, servers, topic, **options)
+    if fmt == "parquet":
+        limit = options.pop("max_files_per_trigger", None)
+        return read_topic_stream(spark, options.pop("path"), int(limit) if limit else None)
+    raise ValueError(f"unsupported event stream format: {fmt}")
+
+
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "ecommerce_events",
                       max_offsets_per_trigger: int | None = None, **options: str) -> DataFrame:
     """Subscribe to the event topic from the earliest offset.

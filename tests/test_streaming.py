@@ -105,3 +105,14 @@ def test_quality_counters_over_the_stream(spark, scratch):
     counters.start(live.topic_stream(spark, src, max_files_per_trigger=1), f"{scratch}/ck")
     row = counters.counters().first()
     assert tuple(row) == (16, 1, 3, 2, 14)
+
+
+def test_event_stream_reader_dispatches_by_format(spark, scratch):
+    import pytest as _pytest
+    from shopstream.sources.topic import read_event_stream
+    src = f"{scratch}/topic"
+    write_parts(spark, src, [GOLDEN_PAYLOADS])
+    stream = read_event_stream(spark, "parquet", path=src)
+    assert stream.isStreaming and stream.columns == ["msg_partition", "msg_offset", "msg_ts", "payload"]
+    with _pytest.raises(ValueError):
+        read_event_stream(spark, "socket")
