@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from fixtures import GOLDEN_PAYLOADS, topic
@@ -7,6 +9,7 @@ from shopstream.operators import reports as R
 from shopstream.operators import sessions as S
 from shopstream.operators import staging
 from shopstream.sources.tables import read_table
+from shopstream.sources.topic import read_event_stream
 from shopstream.streaming import live
 
 
@@ -108,11 +111,9 @@ def test_quality_counters_over_the_stream(spark, scratch):
 
 
 def test_event_stream_reader_dispatches_by_format(spark, scratch):
-    import pytest as _pytest
-    from shopstream.sources.topic import read_event_stream
     src = f"{scratch}/topic"
     write_parts(spark, src, [GOLDEN_PAYLOADS])
     stream = read_event_stream(spark, "parquet", path=src)
     assert stream.isStreaming and stream.columns == ["msg_partition", "msg_offset", "msg_ts", "payload"]
-    with _pytest.raises(ValueError):
+    with pytest.raises(ValueError):
         read_event_stream(spark, "socket")
