@@ -90,8 +90,20 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
                           F.col("metric").cast("bigint").alias("metric"))
 
 
+def raw_check_columns(doc: Column) -> list[Column]:
+    """Per raw row, what the two raw checks need: the event id value and whether a key is missing."""
+    missing = ~(J.has_key(doc, "event_type") & J.has_key(doc, "session_id")
+                & F.coalesce(J.is_object(doc), F.lit(False)))
+    return [event_id_value(doc).alias("event_id_json"), missing.alias("missing_critical")]
+
+
 def raw_event_checks(raw: DataFrame) -> DataFrame:
-    """``Null critical fields`` and ``Duplicate events`` from one pass over the raw events.
+    """``Null critical fields`` and ``Duplicate events`` from one pass over the raw events."""
+    return raw_event_checks_from(raw.select(*raw_check_columns(F.col("event_data"))))
+
+
+def raw_event_checks_from(flags: DataFrame) -> DataFrame:
+    """The two raw checks from per-row ``event_id_json`` and ``missing_critical`` columns.
 
     Rows are grouped by event id value with their count of rows missing a
     critical field; the missing count is the sum over groups and the
@@ -99,9 +111,9 @@ def raw_event_checks(raw: DataFrame) -> DataFrame:
     shuffle of ids serve both checks, and the single result row is split
     into the two check rows.
     """
-    per_id = (raw.groupBy(event_id_value(F.col("event_data")).alias("event_id_json"))
+    per_id = (flags.groupBy("event_id_json")
               .agg(F.count(F.lit(1)).alias("copies"),
-                   F.count_if(missing_critical_fields(raw)).alias("missing")))
+                   F.count_if(F.col("missing_critical")).alias("missing")))
     totals = per_id.agg(F.coalesce(F.sum("missing"), F.lit(0)).cast("bigint").alias("missing"),
                         F.count_if(F.col("copies") > 1).alias("repeated"))
 
@@ -120,9 +132,16 @@ def raw_event_checks(raw: DataFrame) -> DataFrame:
     )))
 
 
-def quality_report(raw: DataFrame, sessions: DataFrame, intents: DataFrame) -> DataFrame:
-    """The four checks as one table, every check evaluated."""
-    return (raw_event_checks(raw)
+def quality_report(raw: DataFrame, sessions: DataFrame, intents: DataFrame,
+                   raw_flags: DataFrame | None = None) -> DataFrame:
+    """The four checks as one table, every check evaluated.
+
+    ``raw_flags``, when given, holds the per-row columns of
+    :func:`raw_check_columns` already computed (for example in a decoded
+    message table), and the raw events are not decoded again.
+    """
+    raw_checks = raw_event_checks_from(raw_flags) if raw_flags is not None else raw_event_checks(raw)
+    return (raw_checks
             .unionByName(check_negative_duration(sessions))
             .unionByName(check_unclassified(intents)))
 

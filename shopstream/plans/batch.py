@@ -249,15 +249,15 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The four data-quality checks as one table."""
-    t = _t(spark, folder)
-    return Q.quality_report(t.raw_events, t.fct_sessions, t.session_intent)
+    t = _shared(spark, folder)
+    return Q.quality_report(None, t.fct_sessions, t.session_intent, raw_flags=t.raw_flags)
 
 
 def explain_failures(spark: SparkSession, folder: str, backend=None) -> DataFrame:
     """The quality report with a plain-language explanation of each failure."""
-    t = _t(spark, folder)
-    return Q.explain_failures(Q.quality_report(t.raw_events, t.fct_sessions, t.session_intent),
-                              backend or RuleBackend())
+    t = _shared(spark, folder)
+    report = Q.quality_report(None, t.fct_sessions, t.session_intent, raw_flags=t.raw_flags)
+    return Q.explain_failures(report, backend or RuleBackend())
 
 
 def field_cast_failures(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,6 @@ def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluate and log the quality checks into a new quality log; returns the logged rows."""
-    t = ShopTables(spark, folder)
+    t = ShopTables(spark, folder, reuse=True)
     log = f"{job_folder(spark, 'quality')}/data_quality_log"
-    return jobs.run_quality_checks(spark, t.raw_events, t.fct_sessions, t.session_intent, log)
+    return jobs.run_quality_checks(spark, None, t.fct_sessions, t.session_intent, log, raw_flags=t.raw_flags)

@@ -11,15 +11,28 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream import schemas
 from shopstream.operators import sessions as S
-from shopstream.operators import staging, users
+from shopstream.operators import quality, staging, users
 from shopstream.session import configure, job_folder
 from shopstream.sources.tables import materialize, read_table
 from shopstream.sources.topic import read_topic
 
 
+def decoded_messages(messages: DataFrame) -> DataFrame:
+    """One row per message with the raw-check columns, ``stageable`` and the staged fields.
+
+    All columns come from one decode of the payload.  Meant to be written
+    once: filtering it lazily would push the filter below the decode.
+    """
+    raw = staging.parse_raw_messages(messages)
+    doc = F.col("event_data")
+    return raw.select("msg_partition", "msg_offset", *quality.raw_check_columns(doc),
+                      staging.stageable(doc).alias("stageable"), *staging.event_columns(doc), "loaded_at")
+
+
 class ShopTables:
     """Source tables and derived models of one table folder.
 
@@ -67,10 +80,28 @@ class ShopTables:
         raw = staging.parse_raw_messages(self.topic_messages)
         return materialize(raw, f"{self._work}/raw_events") if self.reuse_raw else raw
 
+    @cached_property
+    def decoded(self) -> DataFrame:
+        """Every message decoded once: raw-check columns, staging flag and typed fields.
+
+        Written once when ``reuse`` is set; the staged events and both raw
+        checks then read it instead of decoding the payloads again.
+        """
+        table = decoded_messages(self.topic_messages)
+        return materialize(table, f"{self._work}/decoded") if self.reuse else table
+
+    @cached_property
+    def raw_flags(self) -> DataFrame:
+        """Per-message columns of the raw checks, from the decoded table when it is written."""
+        if self.reuse:
+            return self.decoded.select("event_id_json", "missing_critical")
+        return self.raw_events.select(*quality.raw_check_columns(F.col("event_data")))
+
     @cached_property
     def stg_events(self) -> DataFrame:
-        staged = staging.stage_events(self.raw_events)
-        return materialize(staged, f"{self._work}/stg_events") if self.reuse else staged
+        if self.reuse:
+            return self.decoded.where(F.col("stageable")).select(*staging.STAGED_COLUMNS)
+        return staging.stage_events(self.raw_events)
 
     @cached_property
     def fct_sessions(self) -> DataFrame:
