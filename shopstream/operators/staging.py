@@ -105,11 +105,13 @@ def encode_events(events: DataFrame) -> DataFrame:
     Every one of the eight keys is written, NULL as JSON null; the timestamp is
     ``YYYY-MM-DDTHH:MM:SS.ffffff`` with the fraction left out when it is zero.
     """
-    ts = F.col("event_timestamp")
-    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(ts, "SSSSSS")
-    ts_text = F.when(ts.isNotNull(),
-                     F.when(frac == "000000", whole).otherwise(F.concat(whole, F.lit("."), frac)))
+    # A TIMESTAMP_NTZ cast to text is zone-free ("2025-03-02 07:28:34.1");
+    # date_format would read it through the session time zone.
+    text = F.col("event_timestamp").cast("string")
+    whole = F.regexp_replace(F.substring(text, 1, 19), " ", "T")
+    frac = F.regexp_extract(text, r"\.([0-9]+)$", 1)
+    ts_text = F.when(text.isNotNull(),
+                     F.when(frac == "", whole).otherwise(F.concat(whole, F.lit("."), F.rpad(frac, 6, "0"))))
     # to_json leaves out NULL fields, so each value is encoded on its own and
     # the object is assembled as text with every key present.
     parts = [_json_pair(name, F.col(name)) for name in _TEXT_FIELDS]

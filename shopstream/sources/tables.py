@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopstream.functions.timeutil import naive_utc
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table has been written at ``path``."""
@@ -54,7 +56,7 @@ def append_log(df: DataFrame, path: str, schema: T.StructType, stamp_col: str |
     """
     spark = df.sparkSession
     if stamp_col is not None:
-        df = df.withColumn(stamp_col, now if now is not None else F.localtimestamp())
+        df = df.withColumn(stamp_col, now if now is not None else naive_utc(F.current_timestamp(), spark))
     out = conform(df, schema)
     ensure_table(spark, path, schema)
     out.write.mode("append").parquet(path)

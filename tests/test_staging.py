@@ -59,3 +59,18 @@ def test_stage_messages_keeps_message_columns(spark):
     rows = staging.stage_messages(topic(spark, GOLDEN_PAYLOADS)).collect()
     assert len(rows) == 14
     assert rows[0].payload == GOLDEN_PAYLOADS[0] and rows[0].msg_ts is not None
+
+
+def test_encoded_time_does_not_move_with_the_session_zone(spark):
+    from fixtures import event
+    msgs = topic(spark, [event("a", "u", "s", "view", "X", 1.0, "2025-03-09T02:30:27.2"),
+                         event("b", "u", "s", "view", "X", 1.0, "2025-03-09T02:30:27")])
+    staged = staging.stage_events(staging.parse_raw_messages(msgs))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        values = sorted(r.value for r in staging.encode_events(staged).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert '"timestamp": "2025-03-09T02:30:27.200000"' in values[0]
+    assert '"timestamp": "2025-03-09T02:30:27"' in values[1]
