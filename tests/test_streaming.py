@@ -117,3 +117,16 @@ def test_event_stream_reader_dispatches_by_format(spark, scratch):
     assert stream.isStreaming and stream.columns == ["msg_partition", "msg_offset", "msg_ts", "payload"]
     with pytest.raises(ValueError):
         read_event_stream(spark, "socket")
+
+
+def test_quality_counters_survive_a_restart(spark, scratch):
+    src = f"{scratch}/topic"
+    write_parts(spark, src, [GOLDEN_PAYLOADS[:8]])
+    counters = live.LiveQualityCounters(spark, f"{scratch}/q")
+    counters.start(live.topic_stream(spark, src), f"{scratch}/ck")
+    first = counters.counters().first()
+    assert (first.messages, first.duplicate_ids) == (8, 1)
+    topic(spark, GOLDEN_PAYLOADS[8:] + ["not json"], start_offset=8).coalesce(1).write.mode("append").parquet(src)
+    counters = live.LiveQualityCounters(spark, f"{scratch}/q")
+    counters.start(live.topic_stream(spark, src), f"{scratch}/ck")
+    assert tuple(counters.counters().first()) == (16, 1, 3, 2, 14)
