@@ -1,0 +1 @@
+"""Column expressions: strict JSON decoding, zone-free time arithmetic, exact ratios, text."""

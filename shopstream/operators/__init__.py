@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: staging, facts, reports, anomalies, quality, intents."""

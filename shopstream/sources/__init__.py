@@ -1,0 +1 @@
+"""Reading and writing the event topic and Parquet tables."""
