@@ -25,7 +25,7 @@ def ingest_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every message appended to the raw event table by a checkpointed stream."""
     work = job_folder(spark, "ingest_raw_events")
     live.ingest_raw_events(spark, _topic(spark, folder), f"{work}/raw_events", f"{work}/_checkpoint")
-    return read_table(spark, f"{work}/raw_events")
+    return read_table(spark, f"{work}/raw_events").drop("load_date")
 
 
 def live_stage_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,11 +55,14 @@ def ingest_raw_events(spark: SparkSession, messages: DataFrame, table: str, chec
     """Append every message to the raw event table, stamped with its write time.
 
     Undecodable payloads are kept in ``corrupt_payload``; no message stops the
-    stream.  Returns the streaming query (finished when ``available_now``).
+    stream.  The table is partitioned by ``load_date`` (UTC date of
+    ``loaded_at``), so incremental readers prune to the days they need.
+    Returns the streaming query (finished when ``available_now``).
     """
     configure(spark)
     raw = staging.parse_raw_messages(messages, loaded_at=naive_utc(F.current_timestamp(), spark))
-    writer = (raw.writeStream.format("parquet").outputMode("append")
+    raw = raw.withColumn("load_date", F.to_date("loaded_at"))
+    writer = (raw.writeStream.format("parquet").outputMode("append").partitionBy("load_date")
               .option("path", table).option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
