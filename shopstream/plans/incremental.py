@@ -15,6 +15,8 @@ way is finished from that folder on the next try, and a batch recorded in
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -145,8 +147,9 @@ def load_event_files(spark: SparkSession, source_dir: str, raw_table: str) -> Da
             _block_window()), F.lit(0)) - F.col("n"))
         numbered = lines.join(blocks, ["file_path", "block_start"])
         doc = J.strict_json(F.col("value"))
+        local = F.regexp_replace(F.col("file_path"), r"^file:/+", "/")
         rows = numbered.select(
-            F.expr(f"substring(file_path, {len(_uri(root)) + 2})").alias("source_file"),
+            F.substring(local, len(_plain(root)) + 2, 1 << 30).alias("source_file"),
             (F.col("lines_before") + F.col("row_id") - F.col("first_row") + F.lit(1)).alias("line_no"),
             doc.alias("event_data"),
             F.when(doc.isNull(), F.col("value")).alias("corrupt_payload"),
@@ -167,12 +170,12 @@ def _block_window():
         Window.unboundedPreceding, Window.currentRow)
 
 
-def _uri(path: str) -> str:
-    return path if "://" in path or path.startswith("file:") else f"file:{path}"
+def _plain(path: str) -> str:
+    """A local path without its ``file:`` scheme; other schemes are kept."""
+    return re.sub(r"^file:/+", "/", path).rstrip("/")
 
 
 def _relative(path: str, root: str) -> str:
-    for prefix in (_uri(root) + "/", root + "/"):
-        if path.startswith(prefix):
-            return path[len(prefix):]
-    return path
+    prefix = _plain(root) + "/"
+    plain = _plain(path)
+    return plain[len(prefix):] if plain.startswith(prefix) else plain

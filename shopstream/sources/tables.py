@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,12 +10,18 @@ from pyspark.sql import types as T
 from shopstream.functions.timeutil import naive_utc
 
 
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    # the binary file source lists files without reading their content
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table has been written at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """True when something has been written at ``path`` (a table folder or a file)."""
+    try:
+        _listing(spark, path)
+    except AnalysisException:
+        return False
+    return True
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -85,16 +92,6 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """Paths of the data files below ``folder`` (names starting with '_' or '.' skipped)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
+    if not table_exists(spark, folder):
         return []
-    found = []
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        status = it.next()
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            found.append(status.getPath().toString())
-    return sorted(found)
+    return sorted(_listing(spark, folder).inputFiles())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream import schemas
+from shopstream.sources.tables import table_exists
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
@@ -41,10 +42,10 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    if not table_exists(spark, path):
+        return False
+    found = spark.read.format("binaryFile").load(path).inputFiles()
+    return len(found) == 1 and found[0].rstrip("/").endswith(path.rstrip("/"))
 
 
 def read_event_stream(spark: SparkSession, fmt: str = "kafka", **options: str) -> DataFrame:
