@@ -74,3 +74,13 @@ def test_encoded_time_does_not_move_with_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert '"timestamp": "2025-03-09T02:30:27.200000"' in values[0]
     assert '"timestamp": "2025-03-09T02:30:27"' in values[1]
+
+
+def test_staging_decodes_each_payload_in_one_place(spark, capsys):
+    msgs = topic(spark, GOLDEN_PAYLOADS)
+    staging.stage_events(staging.parse_raw_messages(msgs)).explain(mode="extended")
+    text = capsys.readouterr().out
+    plan = text.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    # the optimized plan names the decode by its implementation
+    decode_sites = [line for line in plan.splitlines() if "parseJson(" in line]
+    assert len(decode_sites) == 1 and decode_sites[0].lstrip(" +-").startswith("Project")
