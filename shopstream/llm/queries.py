@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import packing, sharding, topk
+from shopstream.llm import decontamination, licenses, packing, sharding, topk, urls
 from shopstream.llm.tables import read
 
+SITE_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+              ("block", "net/es/"), ("block", "net/fr/")]
+
 
 def word_tokenizer() -> str:
     """The JSON text of the word-level BPE tokenizer in the folder TOKENIZER_DIR."""
@@ -32,3 +35,21 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding among all others."""
     return topk.top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named in every document, with their places."""
+    scanned = licenses.scan_licenses(read(spark, folder, "documents").select("doc_id", "text"))
+    return licenses.summarise(scanned).select("doc_id", "n_words", "n_base", "first_word", "last_word",
+                                              "base_labels", "labels", "score")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page, by its URL."""
+    return (urls.judge_urls(read(spark, folder, "pages").select("page_id", "url"), SITE_RULES)
+            .select("page_id", "host", "path", "rule", "verdict", "score"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with those items."""
+    return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
