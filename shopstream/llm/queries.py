@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import decontamination, licenses, packing, sharding, topk, urls
+from shopstream.llm import (decontamination, licenses, near_duplicates, packing, quality, sharding, substrings, topk,
+                            urls)
 from shopstream.llm.tables import read
 
 SITE_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -53,3 +54,24 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with those items."""
     return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates that it belongs to."""
+    return near_duplicates.group_near_duplicates(read(spark, folder, "documents"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that stand earlier in the corpus."""
+    return (substrings.remove_repeats(read(spark, folder, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learned from four fifths of the labels."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    network = quality.fit(documents, read(spark, folder, "labels").where(~held_out))
+    scored = documents.select("doc_id", quality.quality_score(network, F.col("text")).alias("score"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
