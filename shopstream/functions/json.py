@@ -62,7 +62,7 @@ def text_field(doc: Column, key: str) -> Column:
 
 # A plain decimal number written as text: optional sign, digits with an
 # optional fraction, no exponent and no surrounding space.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def price_field(doc: Column, key: str = "price") -> Column:
@@ -82,7 +82,7 @@ def price_field(doc: Column, key: str = "price") -> Column:
 # ISO-8601 local time with 'T', optional fraction up to microseconds, and an
 # optional zone suffix that is dropped without shifting.
 ISO_LOCAL_TIME = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)"
-                  r"(Z|[+-][0-9]{2}:[0-9]{2})?$")
+                  r"(Z|[+-][0-9]{2}:[0-9]{2})?\z")
 
 
 def timestamp_field(doc: Column, key: str = "timestamp") -> Column:
