@@ -8,9 +8,11 @@ folds the new facts into the rows of those partitions only, and replaces
 just those partitions with Spark's dynamic partition overwrite.  New
 messages mostly belong to recent sessions, so a merge rewrites recent
 partitions rather than the whole table.  The merged partitions are first
-written to a staging folder named after the batch; a merge that stops half
-way is finished from that folder on the next try, and a batch recorded in
-``_batches`` is skipped.
+written to a staging folder named after the batch, and the batch is noted in
+``_staged_batches``.  Every merge begins by putting such a batch in place if an
+earlier merge stopped before that, so no batch builds on partitions that
+another is about to replace.  A batch recorded in ``_batches`` is skipped.  One
+merge may run at a time.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from shopstream.functions.timeutil import naive_utc, seconds_crossed
 from shopstream.operators import sessions as S
 from shopstream.operators import staging
 from shopstream.session import configure
-from shopstream.sources.tables import list_files, read_or_empty, read_table, table_exists
+from shopstream.sources.tables import list_files, materialize, read_or_empty, read_table, table_exists
 
 _BATCH_LOG = T.StructType([T.StructField("batch_id", T.StringType())])
 _LAYOUT = "arrival_date"
@@ -55,6 +57,7 @@ class SessionFactTable:
         self.root = root.rstrip("/")
         self.data = f"{self.root}/data"
         self.batches_path = f"{self.root}/_batches"
+        self.staged_path = f"{self.root}/_staged_batches"
 
     def _stored(self) -> DataFrame:
         schema = T.StructType(schemas.FCT_SESSIONS.fields + [T.StructField(_LAYOUT, T.DateType())])
@@ -68,8 +71,11 @@ class SessionFactTable:
         batches = read_or_empty(self.spark, self.batches_path, _BATCH_LOG)
         return batches.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def _record(self, batch_id: str) -> None:
-        self.spark.createDataFrame([(batch_id,)], _BATCH_LOG).write.mode("append").parquet(self.batches_path)
+    def _record(self, batch_id: str, log: str) -> None:
+        self.spark.createDataFrame([(batch_id,)], _BATCH_LOG).write.mode("append").parquet(log)
+
+    def _staging(self, batch_id: str) -> str:
+        return f"{self.root}/_staging/{batch_id}"
 
     def initialise(self, messages: DataFrame, batch_id: str = "initial") -> DataFrame:
         """Build the table from a first batch of messages, unless that batch is recorded."""
@@ -82,17 +88,28 @@ class SessionFactTable:
         built them (max of flags and products, sums of revenue and events,
         min start, max end), so the result equals a full rebuild.
         """
-        if self.has_batch(batch_id):
-            return self.read()
-        staging_path = f"{self.root}/_staging/{batch_id}"
-        if not table_exists(self.spark, f"{staging_path}/_SUCCESS"):
-            self._stage_partitions(batch_facts(messages), staging_path)
-        merged = read_table(self.spark, staging_path)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(_LAYOUT).parquet(self.data))
-        self._record(batch_id)
+        self._finish_staged()
+        if not self.has_batch(batch_id):
+            self._stage(messages, batch_id)
+            self._finish_staged()
         return self.read()
 
+    def _finish_staged(self) -> None:
+        """Put the partitions of a staged batch in place, if an earlier merge stopped before that was recorded."""
+        staged = read_or_empty(self.spark, self.staged_path, _BATCH_LOG)
+        recorded = read_or_empty(self.spark, self.batches_path, _BATCH_LOG)
+        # one batch at most: nothing is staged while another batch waits
+        for row in staged.join(recorded, "batch_id", "left_anti").distinct().collect():
+            merged = read_table(self.spark, self._staging(row.batch_id))
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(_LAYOUT).parquet(self.data))
+            self._record(row.batch_id, self.batches_path)
+
+    def _stage(self, messages: DataFrame, batch_id: str) -> None:
+        fresh = materialize(batch_facts(messages), f"{self.root}/_fresh/{batch_id}")
+        self._stage_partitions(fresh, self._staging(batch_id))
+        self._record(batch_id, self.staged_path)
+
     def _stage_partitions(self, fresh: DataFrame, staging_path: str) -> None:
         stored = self._stored()
         keys = fresh.select(*S.SESSION_KEY)

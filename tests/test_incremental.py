@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixtures import GOLDEN_PAYLOADS, topic
@@ -45,14 +46,26 @@ def test_merge_rewrites_only_touched_partitions(spark, scratch):
     assert sorted(map(str, table.read().collect())) == sorted(map(str, facts_of(spark, all_msgs).collect()))
 
 
-def test_interrupted_merge_finishes_from_its_staging_folder(spark, scratch):
+@pytest.mark.parametrize("step", ["_stage_partitions", "_finish_staged"])
+def test_interrupted_merge_loses_no_batch(spark, scratch, monkeypatch, step):
+    """A merge stops before or after its partitions are staged, another batch is merged, the first is tried again."""
     msgs = topic(spark, GOLDEN_PAYLOADS)
-    old = msgs.where(F.col("msg_offset") < 8)
-    new = msgs.where(F.col("msg_offset") >= 8)
+    first, second, third = (msgs.where(F.col("msg_offset") % 3 == i) for i in range(3))
     table = incremental.SessionFactTable(spark, f"{scratch}/facts")
-    table.initialise(old)
-    table._stage_partitions(incremental.batch_facts(new), f"{scratch}/facts/_staging/b2")
-    finished = table.merge(new, "b2")
+    table.initialise(first)
+    calls = []
+
+    def stop(*args):
+        calls.append(args)
+        if step == "_stage_partitions" or len(calls) == 2:
+            raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(table, step, stop)
+        with pytest.raises(InterruptedError):
+            table.merge(second, "b2")
+    table.merge(third, "b3")
+    finished = table.merge(second, "b2")
     assert sorted(map(str, finished.collect())) == sorted(map(str, facts_of(spark, msgs).collect()))
 
 
