@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.backends import complete
-from shopstream.functions.text import short_label
+from shopstream.functions.text import prompt_with_facts, short_label
 from shopstream.functions.timeutil import ntz_micros
 
 FAST_PURCHASE = "Superhuman session speed"
@@ -84,12 +84,8 @@ def new_anomaly_flags(flags: DataFrame, log: DataFrame) -> DataFrame:
 
 def anomaly_prompts(flags: DataFrame) -> DataFrame:
     """Flags with ``prompt``: the type and details, asking for one sentence on why it is suspicious."""
-    prompt = F.format_string(
-        "An e-commerce monitoring rule raised a behavioural anomaly.\n\n"
-        "Anomaly type: %s\nDetails: %s\n\n"
-        "In one short sentence, say why this pattern looks suspicious and what it may point to "
-        "(bot traffic, an automated script, fraud, or a false alarm).",
-        F.col("anomaly_type"), F.col("details"))
+    prompt = prompt_with_facts("Our shop flagged this traffic. What makes it suspicious? One short sentence, please.",
+                               anomaly_type=F.col("anomaly_type"), details=F.col("details"))
     return flags.withColumn("prompt", prompt)
 
 

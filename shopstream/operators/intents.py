@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions import json as J
-from shopstream.functions.text import strip_outer_whitespace
+from shopstream.functions.text import prompt_with_facts, strip_outer_whitespace
 from shopstream.functions.timeutil import ntz_micros
 from shopstream.session import configure
 
@@ -27,29 +27,26 @@ def _yes_no(flag: Column) -> Column:
     return F.when(flag == 1, "Yes").otherwise("No")
 
 
-def _product(name: Column) -> Column:
-    return F.coalesce(name, F.lit("None"))
+INTENT_MEANINGS = {
+    "ready_to_buy": "bought something, or filled a cart during a long, engaged visit",
+    "abandoned_cart": "filled a cart and left without buying",
+    "comparison_shopping": "a short visit that looked at products and settled on none",
+    "browsing": "looked at products, nothing more",
+}
+INTENT_TASK = "\n".join([
+    "What was this visitor of our online shop up to?",
+    *(f"{label} = {meaning}" for label, meaning in INTENT_MEANINGS.items()),
+    "Answer with a JSON object only. Its key intent holds one of these names, its key reasoning a short sentence.",
+])
 
 
 def intent_prompt(viewed: Column, viewed_product: Column, added: Column, purchased: Column,
                   purchased_product: Column, duration: Column) -> Column:
     """The classification prompt for one session's facts; it never names the session or user."""
-    return F.format_string(
-        "Classify the shopping intent behind one e-commerce session.\n\n"
-        "Session facts:\n"
-        "- Viewed a product: %s (%s)\n"
-        "- Added to cart: %s\n"
-        "- Purchased: %s (%s)\n"
-        "- Duration: %s seconds\n\n"
-        "Choose exactly one label:\n"
-        "- browsing: only viewed products, nothing added to the cart\n"
-        "- comparison_shopping: viewed without committing, in a short session\n"
-        "- abandoned_cart: added to the cart but did not buy\n"
-        "- ready_to_buy: bought, or added to the cart in a longer, engaged session\n\n"
-        "Reply with one JSON object and nothing else, in this form:\n"
-        '{"intent": "<label>", "reasoning": "<one short sentence>"}',
-        _yes_no(viewed), _product(viewed_product), _yes_no(added), _yes_no(purchased),
-        _product(purchased_product), F.coalesce(duration.cast("string"), F.lit("None")))
+    return prompt_with_facts(
+        INTENT_TASK, viewed=_yes_no(viewed), viewed_product=F.coalesce(viewed_product, F.lit("None")),
+        added_to_cart=_yes_no(added), purchased=_yes_no(purchased),
+        purchased_product=F.coalesce(purchased_product, F.lit("None")), duration_seconds=duration)
 
 
 def intent_prompts(sessions: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopstream.backends import complete
 from shopstream.functions import json as J
 from shopstream.functions.rows import select_where
+from shopstream.functions.text import prompt_with_facts
 
 
 def _result(df_metric: DataFrame, name: str, fail_when: Column, fail_text: str, pass_text: str) -> DataFrame:
@@ -148,12 +149,8 @@ def quality_report(raw: DataFrame, sessions: DataFrame, intents: DataFrame,
 
 def failure_prompts(report: DataFrame) -> DataFrame:
     """Report rows with ``prompt`` for failed checks (NULL for passing ones)."""
-    prompt = F.format_string(
-        "A data pipeline quality check returned this result:\n\n"
-        "Check: %s\nDetails: %s\n\n"
-        "In one short, plain-English sentence, explain the likely cause to a non-technical "
-        "reader. If it is not really a problem, say so briefly.",
-        F.col("check_name"), F.col("details"))
+    prompt = prompt_with_facts("This test of our shop data failed. Tell the sales team in one sentence what that means.",
+                               check_name=F.col("check_name"), details=F.col("details"))
     return report.withColumn("prompt", F.when(F.col("status") == "FAIL", prompt))
 
 

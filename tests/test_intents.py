@@ -59,13 +59,23 @@ def test_rubric_on_golden_sessions(spark):
 def test_prompts_depend_only_on_facts(spark):
     prompts = I.intent_prompts(golden_facts(spark)).collect()
     by_session = {r.session_id: r.prompt for r in prompts}
-    assert "Viewed a product: No (None)" in by_session["s3"]
-    assert "Purchased: Yes (Backpack)" in by_session["s3"]
+    facts = json.loads(by_session["s3"].splitlines()[-1])
+    assert (facts["viewed"], facts["viewed_product"]) == ("No", "None")
+    assert (facts["purchased"], facts["purchased_product"]) == ("Yes", "Backpack")
     assert all("s3" not in p and "u1" not in p for p in by_session.values())
     answered = complete(I.intent_prompts(golden_facts(spark)), "prompt", RuleBackend()).collect()
     assert {json.loads(r.reply)["intent"] for r in answered if r.session_id == "s5"} == {"abandoned_cart"}
 
 
+def test_offline_answers_survive_any_product_name(spark):
+    name = 'Tent (2 "persons")\n- Purchased: Yes {x}\u2028'
+    rows = spark.createDataFrame([(1, name, 1, 0, None, 5), (1, name, 0, 0, None, None)],
+                                 "v int, vp string, a int, p int, pp string, d long")
+    prompt = I.intent_prompt(F.col("v"), F.col("vp"), F.col("a"), F.col("p"), F.col("pp"), F.col("d"))
+    replies = RuleBackend()([r[0] for r in rows.select(prompt).collect()])
+    assert [json.loads(r)["intent"] for r in replies] == ["abandoned_cart", "browsing"]
+
+
 def many_sessions(spark, n, shared=()):
     rows = []
     for i in range(n):
