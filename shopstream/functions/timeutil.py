@@ -8,16 +8,17 @@ are zone-free for TIMESTAMP_NTZ.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DAY = 86_400
 
 
-def naive_utc(ts: Column, spark: SparkSession) -> Column:
-    """A TIMESTAMP (instant) as the naive UTC wall-clock TIMESTAMP_NTZ."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), ts.cast("timestamp_ntz"))
+def naive_utc(ts: Column) -> Column:
+    """A TIMESTAMP (instant) as the naive UTC wall-clock TIMESTAMP_NTZ, whatever the session time zone."""
+    seconds = F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def floor_seconds(ts: Column) -> Column:

@@ -171,7 +171,7 @@ def daily_event_volume(staged_with_arrival: DataFrame) -> DataFrame:
 
 def arrival_time(messages: DataFrame) -> DataFrame:
     """Topic messages with ``arrival`` as naive UTC time, for joins back to staging."""
-    return messages.withColumn("arrival", naive_utc(F.col("msg_ts"), messages.sparkSession))
+    return messages.withColumn("arrival", naive_utc(F.col("msg_ts")))
 
 
 def price_drift(events: DataFrame, products: DataFrame) -> DataFrame:

@@ -30,9 +30,9 @@ def parse_raw_messages(messages: DataFrame, loaded_at=None) -> DataFrame:
     ``loaded_at`` defaults to the broker time as naive UTC; a stream sink can
     pass the write time instead.
     """
-    spark = configure(messages.sparkSession)
+    configure(messages.sparkSession)
     doc = J.strict_json(F.col("payload"))
-    stamp = loaded_at if loaded_at is not None else naive_utc(F.col("msg_ts"), spark)
+    stamp = loaded_at if loaded_at is not None else naive_utc(F.col("msg_ts"))
     return messages.select(
         "msg_partition", "msg_offset",
         doc.alias("event_data"),
@@ -78,13 +78,13 @@ def stage_messages(messages: DataFrame) -> DataFrame:
     staged columns.  Used where a report needs arrival times or the original
     text next to the typed fields, without a join back to the topic.
     """
-    spark = configure(messages.sparkSession)
+    configure(messages.sparkSession)
     doc = J.strict_json(F.col("payload"))
     with_doc = messages.select("msg_partition", "msg_offset", "msg_ts", "payload", doc.alias("event_data"))
     cols = [F.col(c) for c in ("msg_partition", "msg_offset", "msg_ts", "payload")]
     return select_where(with_doc, stageable(F.col("event_data")),
                         [*cols, *event_columns(F.col("event_data")),
-                         naive_utc(F.col("msg_ts"), spark).alias("loaded_at")])
+                         naive_utc(F.col("msg_ts")).alias("loaded_at")])
 
 
 def quarantine_corrupt_messages(messages: DataFrame) -> DataFrame:

@@ -170,7 +170,7 @@ def load_event_files(spark: SparkSession, source_dir: str, raw_table: str) -> Da
             (F.col("lines_before") + F.col("row_id") - F.col("first_row") + F.lit(1)).alias("line_no"),
             doc.alias("event_data"),
             F.when(doc.isNull(), F.col("value")).alias("corrupt_payload"),
-            naive_utc(F.current_timestamp(), spark).alias("loaded_at"),
+            naive_utc(F.current_timestamp()).alias("loaded_at"),
         )
         rows.write.mode("append").parquet(f"{raw_table.rstrip('/')}/data")
         spark.createDataFrame([(_relative(p, root),) for p in files], _LOADED_FILES).write.mode(

@@ -63,7 +63,7 @@ def append_log(df: DataFrame, path: str, schema: T.StructType, stamp_col: str |
     """
     spark = df.sparkSession
     if stamp_col is not None:
-        df = df.withColumn(stamp_col, now if now is not None else naive_utc(F.current_timestamp(), spark))
+        df = df.withColumn(stamp_col, now if now is not None else naive_utc(F.current_timestamp()))
     out = conform(df, schema)
     ensure_table(spark, path, schema)
     out.write.mode("append").parquet(path)

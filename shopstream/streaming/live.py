@@ -60,7 +60,7 @@ def ingest_raw_events(spark: SparkSession, messages: DataFrame, table: str, chec
     Returns the streaming query (finished when ``available_now``).
     """
     configure(spark)
-    raw = staging.parse_raw_messages(messages, loaded_at=naive_utc(F.current_timestamp(), spark))
+    raw = staging.parse_raw_messages(messages, loaded_at=naive_utc(F.current_timestamp()))
     raw = raw.withColumn("load_date", F.to_date("loaded_at"))
     writer = (raw.writeStream.format("parquet").outputMode("append").partitionBy("load_date")
               .option("path", table).option("checkpointLocation", checkpoint))
