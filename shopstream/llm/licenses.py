@@ -47,7 +47,8 @@ def _rules() -> list[tuple[str, str, str, int]]:
     def add(first: str, rest: str, label: str, priority: int) -> None:
         rules.append((first, rest, label, priority))
 
-    later = r"(?: or(?: at your option)?(?: any)? later(?: version)?| and later)"
+    or_later = r"(?:or(?: at your option)?(?: any)? later(?: version)?|and later)"
+    later = f" {or_later}"
     licence = r"licen[cs]e"
     version = r"(?: version| v)? ?"
     for name, short, versions in ((r"general public", "gpl", ("3", "2", "1")),
@@ -60,8 +61,14 @@ def _rules() -> list[tuple[str, str, str, int]]:
             number = v if " " in v else f"{v}(?: 0)?"
             add("gnu", f"{name} {licence}{version}{number}{later}", f"{spdx}-or-later", 0)
             add("gnu", f"{name} {licence}{version}{number}", f"{spdx}-only", 0)
-            add(short, f"{version.lstrip()}{number}{later}", f"{spdx}-or-later", 0)
-            add(short, f"{version.lstrip()}{number}", f"{spdx}-only", 0)
+            add(short, f"(?:version |v ?)?{number}{later}", f"{spdx}-or-later", 0)
+            add(short, f"(?:version |v ?)?{number}", f"{spdx}-only", 0)
+            # in one word, as in GPLv3 or LGPLv2.1
+            major, _, minor = v.partition(" ")
+            joined = f"{short}v{major}"
+            for rest in (minor,) if minor else ("0", ""):
+                add(joined, f"{rest} {or_later}".lstrip(), f"{spdx}-or-later", 0)
+                add(joined, rest, f"{spdx}-only", 0)
         add("gnu", f"{name} {licence}", short, 1)
         add(short, "", short, 2)
     for terms, short in (("attribution noncommercial sharealike", "by-nc-sa"),
