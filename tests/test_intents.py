@@ -124,10 +124,15 @@ def test_drain_matches_runs_one_after_another(spark, scratch):
     # s005 and s038 are shared by two users: both rows of s005 fall in the
     # first run, while the second row of s038 comes after a run boundary.
     facts = many_sessions(spark, 47, shared=(5, 38))
-    planned = jobs.drain_pending_intents(spark, facts, f"{scratch}/a", run_size=20)
-    stepwise = jobs.drain_pending_intents(spark, facts, f"{scratch}/b", run_size=20, max_repeated_rows=0)
-    got = sorted(map(tuple, planned.select("session_id", "user_id", "run_no").collect()))
-    assert got == sorted(map(tuple, stepwise.select("session_id", "user_id", "run_no").collect()))
+    drained = jobs.drain_pending_intents(spark, facts, f"{scratch}/a", run_size=20)
+    got = sorted(map(tuple, drained.select("session_id", "user_id", "run_no").collect()))
+    log, expected = read_table(spark, f"{scratch}/a").limit(0), []
+    for run_no in (1, 2, 3, 4):
+        rows = [tuple(r) for r in I.pending_sessions(facts, log, 20).select("session_id", "user_id").collect()]
+        expected += [(*r, run_no) for r in rows]
+        done = [(r[0],) for r in expected]
+        log = spark.createDataFrame(done, "session_id string")
+    assert got == sorted(expected)
     runs = {}
     for sid, uid, run in got:
         runs.setdefault(run, []).append((sid, uid))
@@ -138,6 +143,20 @@ def test_drain_matches_runs_one_after_another(spark, scratch):
     assert read_table(spark, f"{scratch}/a/").count() == len(got)
 
 
+def test_drain_keeps_the_runs_before_a_failure(spark, scratch):
+    facts = many_sessions(spark, 50)
+    facts = facts.withColumn("session_duration_seconds", F.substring("session_id", 2, 3).cast("long"))
+
+    def fails_in_third_run(prompts):
+        if any(json.loads(p.rpartition("\n")[2])["duration_seconds"] == 41 for p in prompts):
+            raise ConnectionError("model server unreachable")
+        return ["{}"] * len(prompts)
+
+    with pytest.raises(Exception, match="unreachable"):
+        jobs.drain_pending_intents(spark, facts, f"{scratch}/log", backend=fails_in_third_run)
+    assert read_table(spark, f"{scratch}/log").count() == 40
+
+
 def test_log_views(spark):
     facts = golden_facts(spark)
     t1, t2 = dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3)
