@@ -6,8 +6,8 @@ order is smoothed by the next shorter one (Witten-Bell).  A URL's score is the
 mean difference of the models' log-likelihoods per character; the border
 between the verdicts is calibrated on the labelled URLs.
 
-The alphabet is folded to ALPHABET characters, so a model has at most
-len(ALPHABET) ** ORDER entries, about a million, from however many URLs.
+The models read the whole URL as it is, with its query, except that hosts are in
+lower case.  Their counts are a table that grows with the URLs and is joined like any other.
 A null URL, or one without ``://``, has an empty host and path.  Without
 labelled URLs of both kinds every other URL is allowed.
 """
@@ -22,9 +22,9 @@ from shopstream.llm.tables import written
 #: (verdict, rule); a rule is a host, with all its subdomains, and the start of a path.
 Rule = tuple[str, str]
 
-ORDER = 4
-ALPHABET = "abcdefghijklmnopqrstuvwxyz0./-_^$"
-START, END = "^", "$"
+#: A character is judged by the ORDER - 1 before it.
+ORDER = 8
+START, END = "\x02", "\x03"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -45,19 +45,21 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
                         for verdict, rule in ordered))
 
 
-def _grams(host: Column, path: Column) -> Column:
-    """Each character of the folded URL with the ORDER - 1 before it."""
-    folded = F.regexp_replace(F.regexp_replace(F.lower(F.concat(host, path)), "[0-9]", "0"), r"[^a-z0./-]", "_")
-    marked = F.concat(F.lit(START * (ORDER - 1)), folded, F.lit(END))
-    return F.transform(F.sequence(F.lit(1), F.length(folded) + 1), lambda i: F.substr(marked, i, F.lit(ORDER)))
+def _grams(url: Column, host: Column) -> Column:
+    """Each character of the URL with the ORDER - 1 before it."""
+    start = F.instr(url, "://") + 2
+    whole = F.when(start > 2, F.concat(F.substring(url, F.lit(1), start), host,
+                                       F.substring(url, start + F.length(host) + 1, F.length(url)))).otherwise(url)
+    marked = F.concat(F.lit(START * (ORDER - 1)), F.coalesce(whole, F.lit("")), F.lit(END))
+    return F.transform(F.sequence(F.lit(1), F.length(marked) - ORDER + 1), lambda i: F.substr(marked, i, F.lit(ORDER)))
 
 
 def _log_ratios(counts: DataFrame) -> DataFrame:
     """``gram`` and the log of its last character's probability if allowed over that if blocked."""
     kinds = ("allow", "block")
-    # order 0: any character of the alphabet is as likely as another
-    model = counts.select(F.substring("gram", ORDER, 1).alias("gram")).distinct().select(
-        F.lit("").alias("suffix"), *(F.lit(1 / len(ALPHABET)).alias(f"p_{k}") for k in kinds)).distinct()
+    # order 0: any character that occurs is as likely as another
+    model = counts.agg(F.count_distinct(F.substring("gram", ORDER, 1)).alias("n")).select(
+        F.lit("").alias("suffix"), *((1 / F.col("n")).alias(f"p_{k}") for k in kinds))
     for n in range(1, ORDER + 1):
         own = (counts.groupBy(F.substring("gram", ORDER - n + 1, n).alias("gram"))
                .agg(*(F.sum(k).alias(k) for k in kinds)).withColumn("context", F.substring("gram", 1, n - 1)))
@@ -74,16 +76,15 @@ def _log_ratios(counts: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
     """``pages`` without the URL, with ``host``, ``path``, ``rule``, ``verdict`` and ``score``."""
     host, path = host_and_path(F.col(url))
-    parsed = written(pages.withColumns({"host": host, "path": path}).drop(url)
+    parsed = written(pages.withColumns({"host": host, "path": path}).withColumnRenamed(url, "_url")
                      .withColumn("_fit", fitting_rule(F.col("host"), F.col("path"), rules))
                      .withColumn("_row", F.monotonically_increasing_id()), "urls")
-    grams = parsed.select("_row", "_fit.verdict", F.explode(_grams(F.col("host"), F.col("path"))).alias("gram"))
+    grams = parsed.select("_row", "_fit.verdict", F.explode(_grams(F.col("_url"), F.col("host"))).alias("gram"))
     counts = written(grams.groupBy("gram").agg(*(F.count_if(F.col("verdict") == k).alias(k)
                                                  for k in ("allow", "block"))), "urls")
-    # at most len(ALPHABET) ** ORDER short rows
-    ratios = F.broadcast(written(_log_ratios(counts), "urls"))
+    ratios = written(_log_ratios(counts), "urls")
     scores = grams.join(ratios, "gram").groupBy("_row").agg(F.avg("ratio").alias("score"))
-    scored = written(parsed.join(scores, "_row"), "urls")
+    scored = written(parsed.drop("_url").join(scores, "_row"), "urls")
 
     allowed, blocked = (F.col("_fit.verdict") == k for k in ("allow", "block"))
     mean_a, mean_b, sd_a, sd_b = scored.agg(*(f(F.when(k, F.col("score"))) for f in (F.avg, F.stddev_pop)
