@@ -7,14 +7,13 @@ two windows are equal only if their values correspond one to one: "Ann has 3
 apples, Ann eats 3" fits "Tom has 5 apples, Tom eats 5" but not "Tom has 5
 apples, Bob eats 7".  Windows of documents and benchmark meet in a hash join.
 
-The benchmark's windows start at every word and a document's at every
-STRIDE-th, so any WINDOW + STRIDE - 1 words that both have in a row are found
-wherever they stand, at a fraction of the work.
+Windows start at every word on both sides, so any WINDOW words that both have in
+a row are found.  An item shorter than that is one window as a whole, down to a
+single word.
 
-Names are capitalised words inside a sentence.  Benchmark windows with more
+Names are capitalised words inside a sentence.  Windows with more
 slots than plain words are left out, since lists of numbers or names would fit
-them by chance.  Items shorter than WINDOW words match nothing; neither do
-null or empty texts.
+them by chance.  Null or empty texts match nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from pyspark.sql import functions as F
 from shopstream.llm.tables import written
 
 WINDOW = 8
-STRIDE = 5
 
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "yards", "miles", "mg", "g", "kg", "grams", "tons",
          "pounds", "ounces", "ml", "l", "liters", "litres", "gallons", "seconds", "minutes", "hours", "days", "weeks",
@@ -48,33 +46,33 @@ def _is_slot(word: Column) -> Column:
     return word < "\x04"
 
 
-def window_names(words: Column, stride: int) -> Column:
-    """The hashes of the templates that start at the first word and every ``stride`` after it."""
-    def plain(i: Column) -> Column:
-        return F.xxhash64(F.slice(words, i, F.lit(WINDOW)))
+def window_names(words: Column, length: Column) -> Column:
+    """The hashes of the windows of ``length`` words that start at each word."""
+    def name(window: Column) -> Column:
+        slots = F.size(F.filter(window, _is_slot))
+        template = F.transform(window, lambda w: F.when(
+            _is_slot(w), F.concat(F.substring(w, 1, 1), F.array_position(window, w).cast("string"))).otherwise(w))
+        return F.when(slots <= length / 2, F.xxhash64(template))
 
-    def with_slots(i: Column) -> Column:
-        window = F.slice(words, i, F.lit(WINDOW))
-        return F.xxhash64(F.transform(window, lambda w: F.when(
-            _is_slot(w), F.concat(F.substring(w, 1, 1), F.array_position(window, w).cast("string"))).otherwise(w)))
-
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW + 1, F.lit(stride))
-    return (F.when(F.size(words) < WINDOW, F.array().cast("array<bigint>"))
-            .when(F.exists(words, _is_slot), F.transform(starts, with_slots))
-            .otherwise(F.transform(starts, plain)))
+    # a transform of its own, so that each window is cut out once and not for each of its words
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - length + 1), lambda i: F.slice(words, i, length))
+    return F.when((length < 1) | (F.size(words) < length), F.array().cast("array<bigint>")).otherwise(
+        F.transform(windows, name))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id",
                text: str = "text") -> DataFrame:
     """``key``, ``item`` and ``windows``, the number of the document's windows that the item has too."""
-    items = benchmark.select(item, template_words(F.col(text)).alias("words"))
-    templates = items.select(item, "words", F.posexplode(window_names(F.col("words"), 1)).alias("at", "window"))
-    slots = F.size(F.filter(F.slice("words", F.col("at") + 1, F.lit(WINDOW)), _is_slot))
+    items = (benchmark.select(item, template_words(F.col(text)).alias("words"))
+             .withColumn("length", F.least(F.size("words"), F.lit(WINDOW))))
     # written first, so that Spark knows the size when it chooses how to join
-    known = written(templates.where(slots <= WINDOW // 2).select(item, "window").distinct(), "leaks")
+    known = written(items.select(item, "length", F.explode(window_names(F.col("words"), F.col("length"))).alias("window"))
+                    .distinct(), "leaks")
+    lengths = [r.length for r in known.select("length").distinct().collect()] or [WINDOW]  # at most WINDOW rows
+    names = F.concat(*(window_names(F.col("words"), F.lit(n)) for n in sorted(lengths)))
     # explode() would have the array computed twice, to filter out empty ones first
     windows = (documents.select(key, template_words(F.col(text)).alias("words"))
-               .select(key, F.explode_outer(window_names(F.col("words"), STRIDE)).alias("window")))
+               .select(key, F.explode_outer(names).alias("window")))
     return windows.join(known, "window").groupBy(key, item).agg(F.count("*").alias("windows"))
 
 
