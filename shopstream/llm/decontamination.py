@@ -12,8 +12,8 @@ a row are found.  An item shorter than that is one window as a whole, down to a
 single word.
 
 Names are capitalised words inside a sentence.  Windows with more
-slots than plain words are left out, since lists of numbers or names would fit
-them by chance.  Null or empty texts match nothing.
+slots than plain words are compared by their actual words, since any list of
+numbers or names would fit their template.  Null or empty texts match nothing.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def window_names(words: Column, length: Column) -> Column:
         slots = F.size(F.filter(window, _is_slot))
         template = F.transform(window, lambda w: F.when(
             _is_slot(w), F.concat(F.substring(w, 1, 1), F.array_position(window, w).cast("string"))).otherwise(w))
-        return F.when(slots <= length / 2, F.xxhash64(template))
+        return F.when(slots.between(1, length / 2), F.xxhash64(template)).otherwise(F.xxhash64(window))
 
     # a transform of its own, so that each window is cut out once and not for each of its words
     windows = F.transform(F.sequence(F.lit(1), F.size(words) - length + 1), lambda i: F.slice(words, i, length))
