@@ -11,7 +11,8 @@ Windows start at every word on both sides, so any WINDOW words that both have in
 a row are found.  An item shorter than that is one window as a whole, down to a
 single word.
 
-Names are capitalised words inside a sentence.  Windows with more
+Names are capitalised words, wherever they stand, except for OPENERS, which
+are capitalised at the start of sentences and in titles.  Windows with more
 slots than plain words are compared by their actual words, since any list of
 numbers or names would fit their template.  Null or empty texts match nothing.
 """
@@ -29,17 +30,27 @@ UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "yards", "mile
          "pounds", "ounces", "ml", "l", "liters", "litres", "gallons", "seconds", "minutes", "hours", "days", "weeks",
          "months", "years", "cents", "dollars", "euros", "usd", "eur", "percent", "degrees", "mph", "kmh", "watts")
 
+#: Common words that are no names with a capital either.  Those that are names too, like Will or May, are left out.
+OPENERS = tuple("""
+    a about after all also although an and another any are as at be because before both but by calculate can choose
+    compute consider could did do does during each either every few find first for from given had has have he her here
+    his how however if in into is it its last let many more most my next no not now of on one only or other our over she
+    should since so some such suppose than that the their them then there these they this those through to two under
+    until was we were what when where whether which while who whom whose why with would write yes yet you your
+""".split())
+
 #: Marks in front of a slot's value; they sort below every letter and digit.
 NUMBER, UNIT, NAME = "\x01", "\x02", "\x03"
+WHOLE = (1 << 31) - 1
 
 
 def template_words(text: Column) -> Column:
     """The words of a text, lower-cased, with a mark in front of each slot's value."""
-    # a capital after a lower-case word is a name; one after a full stop is not
-    named = F.regexp_replace(text, r"([\p{Ll}\p{N}][,;]?[ \n])(?=\p{Lu}\p{Ll})", f"$1{NAME}")
+    named = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(?=\p{Lu}\p{Ll})", NAME)
     words = F.array_remove(F.split(F.lower(named), r"[^\p{L}\p{N}\x03]+"), "")
     return F.transform(words, lambda w: F.when((w >= "0") & (w < ":"), F.concat(F.lit(NUMBER), w))
-                       .when(w.isin(*UNITS), F.concat(F.lit(UNIT), w)).otherwise(w))
+                       .when(w.isin(*UNITS), F.concat(F.lit(UNIT), w))
+                       .when(w.isin(*(NAME + o for o in OPENERS)), F.substring(w, 2, WHOLE)).otherwise(w))
 
 
 def _is_slot(word: Column) -> Column:
