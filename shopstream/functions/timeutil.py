@@ -21,6 +21,11 @@ def naive_utc(ts: Column) -> Column:
     return epoch + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
+def ntz_hour(ts: Column) -> Column:
+    """The start of the hour of a TIMESTAMP_NTZ."""
+    return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.extract(F.lit("SECOND"), ts))
+
+
 def floor_seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00, rounded down, of a TIMESTAMP_NTZ."""
     days = F.unix_date(F.to_date(ts)).cast("bigint")

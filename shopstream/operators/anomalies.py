@@ -72,6 +72,15 @@ def detect_anomalies(sessions: DataFrame, users: DataFrame) -> DataFrame:
             .unionByName(perfect_converters(users)))
 
 
+def without_flagged(sessions: DataFrame, flags: DataFrame) -> DataFrame:
+    """The fact rows that no flag touches: a fast purchase drops its session, the others all of the user's."""
+    fast = F.col("anomaly_type") == FAST_PURCHASE
+    quick = flags.where(fast).select("session_id", "user_id").distinct()
+    flagged = flags.where(~fast).select("user_id").distinct()
+    left = sessions.join(quick, [sessions[c].eqNullSafe(quick[c]) for c in ("session_id", "user_id")], "left_anti")
+    return left.join(flagged, left["user_id"].eqNullSafe(flagged["user_id"]), "left_anti")
+
+
 def _null_safe_key(left: DataFrame, right: DataFrame):
     return [left[c].eqNullSafe(right[c]) for c in FLAG_KEY]
 
@@ -84,7 +93,8 @@ def new_anomaly_flags(flags: DataFrame, log: DataFrame) -> DataFrame:
 
 def anomaly_prompts(flags: DataFrame) -> DataFrame:
     """Flags with ``prompt``: the type and details, asking for one sentence on why it is suspicious."""
-    prompt = prompt_with_facts("Our shop flagged this traffic. What makes it suspicious? One short sentence, please.",
+    prompt = prompt_with_facts("Our shop flagged this traffic. Does it look like a bot, a script or fraud, or is it a "
+                               "false alarm? Give your reason in one short sentence.",
                                anomaly_type=F.col("anomaly_type"), details=F.col("details"))
     return flags.withColumn("prompt", prompt)
 

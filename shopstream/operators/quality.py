@@ -149,7 +149,7 @@ def quality_report(raw: DataFrame, sessions: DataFrame, intents: DataFrame,
 
 def failure_prompts(report: DataFrame) -> DataFrame:
     """Report rows with ``prompt`` for failed checks (NULL for passing ones)."""
-    prompt = prompt_with_facts("This test of our shop data failed. Tell the sales team in one sentence what that means.",
+    prompt = prompt_with_facts("This test of our shop data failed. Tell the sales team the likely cause in one plain English sentence.",
                                check_name=F.col("check_name"), details=F.col("details"))
     return report.withColumn("prompt", F.when(F.col("status") == "FAIL", prompt))
 

@@ -9,6 +9,8 @@ row-local: no shuffle, so it runs at scan speed and splits with the input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from shopstream.session import configure
 
 _TEXT_FIELDS = ("event_id", "user_id", "session_id", "event_type", "product_id", "product_name")
 STAGED_COLUMNS = [f.name for f in schemas.STG_EVENTS.fields]
+EVENT_FIELDS = (*_TEXT_FIELDS, "price", "event_timestamp")
 
 
 def parse_raw_messages(messages: DataFrame, loaded_at=None) -> DataFrame:
@@ -41,12 +44,10 @@ def parse_raw_messages(messages: DataFrame, loaded_at=None) -> DataFrame:
     )
 
 
-def event_columns(doc) -> list:
-    """The eight typed event columns extracted from a document column."""
-    cols = [J.text_field(doc, name).alias(name) for name in _TEXT_FIELDS]
-    cols.append(J.price_field(doc).alias("price"))
-    cols.append(J.timestamp_field(doc).alias("event_timestamp"))
-    return cols
+def event_columns(doc, fields: Sequence[str] = EVENT_FIELDS) -> list[Column]:
+    """The named event columns, by default all eight, extracted from a document column."""
+    typed = {"price": J.price_field, "event_timestamp": J.timestamp_field}
+    return [(typed[name](doc) if name in typed else J.text_field(doc, name)).alias(name) for name in fields]
 
 
 def flatten_events(raw: DataFrame) -> DataFrame:
@@ -71,19 +72,20 @@ def stageable(doc) -> Column:
     return F.coalesce(J.is_object(doc) & J.has_key(doc, "event_type"), F.lit(False))
 
 
-def stage_messages(messages: DataFrame) -> DataFrame:
+def stage_messages(messages: DataFrame, keep: Sequence[str] = schemas.TOPIC_MESSAGES.names,
+                   fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Staged events of topic messages with the message's own columns kept alongside.
 
-    Columns: ``msg_partition, msg_offset, msg_ts, payload`` followed by the
-    staged columns.  Used where a report needs arrival times or the original
-    text next to the typed fields, without a join back to the topic.
+    Columns: those of ``keep``, the event ``fields`` and ``loaded_at``.  Used where
+    a report needs arrival times or the original text next to the typed
+    fields, without a join back to the topic, and where it needs only a few
+    fields: Spark can't prune the ones that a report leaves unused.
     """
     configure(messages.sparkSession)
     doc = J.strict_json(F.col("payload"))
-    with_doc = messages.select("msg_partition", "msg_offset", "msg_ts", "payload", doc.alias("event_data"))
-    cols = [F.col(c) for c in ("msg_partition", "msg_offset", "msg_ts", "payload")]
+    with_doc = messages.select(*{**dict.fromkeys(keep), "msg_ts": None}, doc.alias("event_data"))
     return select_where(with_doc, stageable(F.col("event_data")),
-                        [*cols, *event_columns(F.col("event_data")),
+                        [*map(F.col, keep), *event_columns(F.col("event_data"), fields),
                          naive_utc(F.col("msg_ts")).alias("loaded_at")])
 
 

@@ -17,7 +17,7 @@ from shopstream.operators import quality as Q
 from shopstream.operators import reports as R
 from shopstream.operators import sessions as S
 from shopstream.operators import staging, users
-from shopstream.plans.tables import ShopTables
+from shopstream.plans.tables import FACT_FIELDS, ShopTables
 from shopstream.session import job_folder
 from shopstream.sources.tables import materialize
 from shopstream.sources.topic import write_message_files
@@ -27,9 +27,9 @@ def _t(spark: SparkSession, folder: str) -> ShopTables:
     return ShopTables(spark, folder)
 
 
-def _shared(spark: SparkSession, folder: str) -> ShopTables:
-    """Tables for reports that read the staged events more than once."""
-    return ShopTables(spark, folder, reuse=True)
+def _shared(spark: SparkSession, folder: str, raw_checks: bool = False) -> ShopTables:
+    """Tables for reports that read the fields of the facts more than once."""
+    return ShopTables(spark, folder, reuse=True, fields=FACT_FIELDS, raw_checks=raw_checks)
 
 
 
@@ -239,23 +239,23 @@ def check_unclassified(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Staged event ids that repeat."""
-    return Q.check_unique(_t(spark, folder).stg_events, "event_id")
+    return Q.check_unique(ShopTables(spark, folder, fields=["event_id"]).stg_events, "event_id")
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Staged events without a session id."""
-    return Q.check_not_null(_t(spark, folder).stg_events, "session_id")
+    return Q.check_not_null(ShopTables(spark, folder, fields=["session_id"]).stg_events, "session_id")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The four data-quality checks as one table."""
-    t = _shared(spark, folder)
+    t = _shared(spark, folder, raw_checks=True)
     return Q.quality_report(None, t.fct_sessions, t.session_intent, raw_flags=t.raw_flags)
 
 
 def explain_failures(spark: SparkSession, folder: str, backend=None) -> DataFrame:
     """The quality report with a plain-language explanation of each failure."""
-    t = _shared(spark, folder)
+    t = _shared(spark, folder, raw_checks=True)
     report = Q.quality_report(None, t.fct_sessions, t.session_intent, raw_flags=t.raw_flags)
     return Q.explain_failures(report, backend or RuleBackend())
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.plans import jobs
-from shopstream.plans.tables import ShopTables
+from shopstream.plans.tables import FACT_FIELDS, ShopTables
 from shopstream.session import job_folder
 
 
@@ -22,6 +22,6 @@ def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluate and log the quality checks into a new quality log; returns the logged rows."""
-    t = ShopTables(spark, folder, reuse=True)
+    t = ShopTables(spark, folder, reuse=True, fields=FACT_FIELDS, raw_checks=True)
     log = f"{job_folder(spark, 'quality')}/data_quality_log"
     return jobs.run_quality_checks(spark, None, t.fct_sessions, t.session_intent, log, raw_flags=t.raw_flags)

@@ -118,3 +118,9 @@ DATA_QUALITY_LOG = T.StructType(
     + [T.StructField("ai_explanation", T.StringType()),
        T.StructField("checked_at", T.TimestampNTZType())]
 )
+
+# The finished versions of the customer records, newest last.
+GENERATIONS = T.StructType([
+    T.StructField("generation", T.StringType()),
+    T.StructField("recorded_at", T.TimestampNTZType()),
+])

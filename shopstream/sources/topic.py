@@ -9,19 +9,16 @@ from shopstream import schemas
 from shopstream.sources.tables import table_exists
 
 
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
+def read_topic(spark: SparkSession, path: str, tasks: int | None = None) -> DataFrame:
     """The delivered messages as a batch table (``msg_partition, msg_offset, msg_ts, payload``).
 
-    Decoding the payloads is the CPU-heavy step of every report.  A large
-    topic table arrives in many file splits and decodes in parallel as it
-    is read; a table stored as fewer splits than the cluster has cores is
-    spread over all cores first, which costs one small shuffle.
+    Decoding the payloads is the CPU-heavy step of every report, and a topic
+    table of many files decodes in parallel as it is read.  For one that is
+    stored as a few large row groups, ``tasks`` spreads the messages first,
+    which costs a shuffle of their text.
     """
     df = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return df.repartition(tasks) if tasks else df
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
