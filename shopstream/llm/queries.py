@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import (decontamination, licenses, near_duplicates, packing, quality, sharding, substrings, topk,
-                            urls)
+from shopstream.llm import (decontamination, licenses, near_duplicates, packing, pieces, quality, sharding, substrings,
+                            topk, urls)
 from shopstream.llm.tables import read
 
 SITE_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -21,6 +21,22 @@ def word_tokenizer() -> str:
         return f.read()
 
 
+def piece_model() -> bytes:
+    """The SentencePiece model in the folder TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's piece ids and of the text that they decode to."""
+    model = piece_model()
+    decoded = pieces.decode_pieces(pieces.encode_pieces(read(spark, folder, "documents"), model), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in sequences of 4096 tokens."""
     return packing.pack(read(spark, folder, "documents"), word_tokenizer())
