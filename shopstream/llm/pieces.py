@@ -16,11 +16,12 @@ longer, and never cut.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,16 +147,15 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids and bounds of each text."""
-        for part in slices([len(t) for t in texts], CHARS_AT_ONCE):
-            normal = [self.normalizer.normalize(t.encode()) for t in texts[part]]
-            inputs = [out.decode() for out, _ in normal]
-            for ids, text, (_, source) in zip(self.pieces.encode(inputs, num_threads=1), inputs, normal, strict=True):
-                ids = np.array(ids, np.int32)
-                yield ids, source[np.concatenate([[0], np.cumsum(self._lengths(ids, text))]).astype(np.int64)]
+        normal = [self.normalizer.normalize(t.encode()) for t in texts]
+        inputs = [out.decode() for out, _ in normal]
+        for ids, text, (_, source) in zip(self.pieces.encode(inputs, num_threads=1), inputs, normal, strict=True):
+            ids = np.array(ids, np.int32)
+            ends = np.cumsum(self._lengths(ids, text), dtype=np.int64)
+            yield ids, source[np.concatenate([[0], ends])].astype(np.int32)
 
-    def decode(self, ids: list[np.ndarray]) -> Iterator[str]:
-        for part in slices([len(i) for i in ids], CHARS_AT_ONCE):
-            yield from self.whole.decode([i.tolist() for i in ids[part]], num_threads=1)
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        return self.whole.decode([i.tolist() for i in ids], num_threads=1) if ids else []
 
 
 @cache
@@ -164,7 +164,7 @@ def encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
+def _lists(arrays: Sequence[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, arrays)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([[], *arrays]), kind, safe=False))
 
@@ -174,31 +174,44 @@ def _each(column: pa.ListArray) -> list[np.ndarray]:
     return np.split(values, np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))[:-1])
 
 
-def _encode(model: bytes) -> Callable:
+def _parts(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of limited size, so that long texts don't add up in memory."""
+    for part in slices(pc.fill_null(sizes, 0).to_pylist(), CHARS_AT_ONCE):
+        yield batch.slice(part.start, part.stop - part.start)
+
+
+def _encode(model: bytes, decoded: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, bounds = [], []
-            for one, places in encoder(model).encode([t or "" for t in batch.column("text").to_pylist()]):
-                ids.append(one)
-                bounds.append(places.astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), _lists(ids, pa.int32()), _lists(bounds, pa.int32())],
-                                             ["id", "ids", "bounds"])
+            for rows in _parts(batch, pc.binary_length(batch.column("text"))):
+                texts = [t or "" for t in rows.column("text").to_pylist()]
+                ids, bounds = zip(*encoder(model).encode(texts), strict=True)
+                out = {"id": rows.column("id"), "ids": _lists(ids, pa.int32()), "bounds": _lists(bounds, pa.int32())}
+                if decoded:
+                    out["decoded"] = pa.array(encoder(model).decode(list(ids)), pa.string())
+                yield pa.RecordBatch.from_pydict(out)
     return run
 
 
-def encode_pieces(documents: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``ids`` and ``bounds`` of every text under a serialised ``model``, without begin or end ids."""
-    kind = documents.schema[key].dataType.simpleString()
+def encode_pieces(documents: DataFrame, model: bytes, key: str = "doc_id", text: str = "text",
+                  decoded: bool = False) -> DataFrame:
+    """``key``, ``ids`` and ``bounds`` of every text under a serialised ``model``, without begin or end ids.
+
+    With ``decoded`` also the text that the ids decode to.
+    """
+    columns = f"id {documents.schema[key].dataType.simpleString()}, ids array<int>, bounds array<int>"
     return (documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
-            .mapInArrow(_encode(model), f"id {kind}, ids array<int>, bounds array<int>").withColumnRenamed("id", key))
+            .mapInArrow(_encode(model, decoded), columns + ", decoded string" * decoded).withColumnRenamed("id", key))
 
 
-def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
-    """``encoded`` with ``decoded``, the text of its ``ids``."""
+def decode_pieces(encoded: DataFrame, model: bytes, key: str = "doc_id", ids: str = "ids") -> DataFrame:
+    """``key`` and ``decoded``, the text of the ids of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = list(encoder(model).decode(_each(batch.column("ids")))) if len(batch) else []
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
+            for rows in _parts(batch, pc.list_value_length(batch.column("ids"))):
+                yield pa.RecordBatch.from_pydict({"id": rows.column("id"), "decoded": pa.array(
+                    encoder(model).decode(_each(rows.column("ids"))), pa.string())})
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema]
-    return encoded.mapInArrow(run, ", ".join([*fields, "decoded string"]))
+    return (encoded.select(F.col(key).alias("id"), F.col(ids).alias("ids"))
+            .mapInArrow(run, f"id {encoded.schema[key].dataType.simpleString()}, decoded string")
+            .withColumnRenamed("id", key))

@@ -29,8 +29,7 @@ def piece_model() -> bytes:
 
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of every document's piece ids and of the text that they decode to."""
-    model = piece_model()
-    decoded = pieces.decode_pieces(pieces.encode_pieces(read(spark, folder, "documents"), model), model)
+    decoded = pieces.encode_pieces(read(spark, folder, "documents"), piece_model(), decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),

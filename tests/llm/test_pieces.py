@@ -45,8 +45,10 @@ def test_normalisation_and_its_alignment_are_those_of_the_library(rule, thin_out
 def test_every_row_is_encoded_and_decoded(spark):
     given = [(1, "Hello  world\n", 0), (2, None, 0), (3, "", 0), (None, "é", 0), (1, "Hello  world\n", 0), (4, "wörd " * 300_000, 0)]
     docs = spark.createDataFrame(given, "doc_id long, text string, ids int").repartition(2)
-    encoded = encode_pieces(docs, piece_model())
-    got = decode_pieces(encoded, piece_model()).collect()
-    assert sorted(((r.doc_id, r.decoded) for r in got), key=str) == sorted(((i, t or "") for i, t, _ in given), key=str)
+    encoded = encode_pieces(docs, piece_model(), decoded=True)
+    expected = sorted(((i, t or "") for i, t, _ in given), key=str)
+    got = encoded.collect()
+    assert sorted(((r.doc_id, r.decoded) for r in got), key=str) == expected
+    assert sorted(map(tuple, decode_pieces(encoded, piece_model()).collect()), key=str) == expected
     assert all(r.bounds[-1] == len(r.decoded.encode()) and len(r.bounds) == len(r.ids) + 1 for r in got)
     assert decode_pieces(encode_pieces(docs.limit(0), piece_model()), piece_model()).count() == 0
