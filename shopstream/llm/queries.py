@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import (decontamination, licenses, near_duplicates, packing, pieces, quality, sharding, substrings,
-                            topk, urls)
+from shopstream.llm import (decontamination, divergence, licenses, near_duplicates, packing, pieces, quality, sharding,
+                            substrings, topk, urls)
 from shopstream.llm.tables import read
 
 SITE_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -36,6 +36,11 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return divergence.audit_sources(read(spark, folder, "documents"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in sequences of 4096 tokens."""
     return packing.pack(read(spark, folder, "documents"), word_tokenizer())
