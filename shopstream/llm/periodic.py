@@ -19,7 +19,7 @@ scale are found by comparing the words directly.
 A row's result depends on its own text, so repeated rows and ids, also null ones,
 give a row each.  Null and empty texts have no runs and an empty rest.  Columns
 other than the id and the text are not used.  A task holds a few
-numbers for each word of WORDS_AT_ONCE words, or of one text if that is longer.
+numbers for each word of BYTES_AT_ONCE bytes of text, or of one text if that is longer.
 """
 
 from __future__ import annotations
@@ -32,12 +32,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.tables import slices
-from shopstream.llm.words import joined, mix
+from shopstream.llm.tables import batch_parts
+from shopstream.llm.words import joined, mix, split_words
 
 EXPONENT, SHORTEST = 4, 6
 FIRST_SCALE = 4
-WORDS_AT_ONCE = 400_000
+BYTES_AT_ONCE = 2_500_000
 NEVER = np.uint64(np.iinfo(np.uint64).max)
 RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 
@@ -118,21 +118,10 @@ def find_runs(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return found[np.lexsort(found.T[[3, 1, 0]])]
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts in a row, and how many each text has."""
-    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    words = split.flatten()
-    filled = pc.greater(pc.binary_length(words), 0)
-    text = pc.filter(pc.list_parent_indices(split), filled).to_numpy()
-    return words.filter(filled), np.bincount(text, minlength=len(texts)).astype(np.int64)
-
-
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(pc.add(pc.divide(pc.fill_null(pc.binary_length(batch.column("text")), 0), 6), 1).to_pylist(),
-                           WORDS_AT_ONCE):
-            rows = batch.slice(part.start, part.stop - part.start)
-            words, lengths = _words(rows.column("text"))
+        for rows in batch_parts(batch, pc.binary_length(batch.column("text")), BYTES_AT_ONCE):
+            words, lengths = split_words(rows.column("text"))
             first = np.cumsum(lengths) - lengths
             text, start, length, period = find_runs(
                 words.dictionary_encode().indices.to_numpy().astype(np.int64), lengths).T

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.tables import slices
+from shopstream.llm.tables import batch_parts
 
 CHARS_AT_ONCE = 1_000_000
 MARK = "▁".encode()
@@ -174,16 +174,10 @@ def _each(column: pa.ListArray) -> list[np.ndarray]:
     return np.split(values, np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))[:-1])
 
 
-def _parts(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
-    """A batch in parts of limited size, so that long texts don't add up in memory."""
-    for part in slices(pc.fill_null(sizes, 0).to_pylist(), CHARS_AT_ONCE):
-        yield batch.slice(part.start, part.stop - part.start)
-
-
 def _encode(model: bytes, decoded: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _parts(batch, pc.binary_length(batch.column("text"))):
+            for rows in batch_parts(batch, pc.binary_length(batch.column("text")), CHARS_AT_ONCE):
                 texts = [t or "" for t in rows.column("text").to_pylist()]
                 ids, bounds = zip(*encoder(model).encode(texts), strict=True)
                 out = {"id": rows.column("id"), "ids": _lists(ids, pa.int32()), "bounds": _lists(bounds, pa.int32())}
@@ -208,7 +202,7 @@ def decode_pieces(encoded: DataFrame, model: bytes, key: str = "doc_id", ids: st
     """``key`` and ``decoded``, the text of the ids of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _parts(batch, pc.list_value_length(batch.column("ids"))):
+            for rows in batch_parts(batch, pc.list_value_length(batch.column("ids")), CHARS_AT_ONCE):
                 yield pa.RecordBatch.from_pydict({"id": rows.column("id"), "decoded": pa.array(
                     encoder(model).decode(_each(rows.column("ids"))), pa.string())})
 

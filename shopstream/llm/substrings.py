@@ -24,10 +24,11 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.tables import written
+from shopstream.llm.tables import batch_parts, written
 from shopstream.llm.words import flat, joined, mix, strings, word_names
 
 WINDOW = 20
@@ -36,6 +37,7 @@ ROUNDS = 3
 BEFORE, LONGEST = 2 ** (ROUNDS - 1), 2 ** ROUNDS
 CONTEXT = WINDOW - BEFORE - LONGEST + 1
 GAP = r"[\x20\x09-\x0D]+"
+WORDS_AT_ONCE = 300_000
 
 
 def symbols(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,8 +67,13 @@ def windows(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, at + BEFORE + within[at].argmin(axis=1)
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        yield from batch_parts(batch, pc.list_value_length(batch.column("words")), WORDS_AT_ONCE)
+
+
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _parts(batches):
         words, lengths = flat(batch.column("words"))
         anchors = np.unique(windows(words, lengths)[1])
         doc = np.searchsorted(np.cumsum(lengths), anchors, "right")
@@ -88,7 +95,7 @@ def _shared_windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         words, first, starts, doc = _shared_windows(batch)
         name = strings(words, WINDOW)[starts]
         # a second name from other hashes: two windows are equal if both agree
@@ -99,7 +106,7 @@ def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         words, first, starts, _ = _shared_windows(batch)
         kept, n = flat(batch.column("earliest"))
         again = np.setdiff1d(starts, kept.view(np.int64) + np.repeat(first, n), assume_unique=False)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,3 +55,9 @@ def slices(sizes: list[int], limit: int) -> Iterator[slice]:
         total += size
     if sizes:
         yield slice(start, len(sizes))
+
+
+def batch_parts(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of consecutive rows, so that what a task makes of long texts doesn't add up in memory."""
+    for part in slices(pc.fill_null(sizes, 0).to_pylist(), limit):
+        yield batch.slice(part.start, part.stop - part.start)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +15,15 @@ def word_names(text: Column, gap: str) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
+def split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """What stands between ASCII white space in all texts of a batch, and how many words each text has."""
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words = split.flatten()
+    filled = pc.greater(pc.binary_length(words), 0)
+    text = pc.filter(pc.list_parent_indices(split), filled).to_numpy()
+    return words.filter(filled), np.bincount(text, minlength=len(texts)).astype(np.int64)
+
+
 def flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """All names of a batch in a row, and how many each document has."""
     values = column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
