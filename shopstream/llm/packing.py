@@ -5,7 +5,8 @@ of lengths, which has no more entries than a sequence has tokens.  First comes
 the dominance reduction of Martello and Toth: a set of items is fixed for good
 where some optimal packing must contain it.  That holds for an item that
 nothing else fits beside, for a pair that fills a sequence exactly, and for an
-item with its largest partner when no two others fit beside it.  Best fit,
+item with its largest partner when no two others fit beside it.  In each case any
+other set with the item can give up its rest for the fixed one's.  Best fit,
 longest item first, packs the rest.
 
 Documents longer than a sequence are cut into full pieces and a last, shorter
@@ -16,6 +17,7 @@ its end mark.
 from __future__ import annotations
 
 import bisect
+import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -23,15 +25,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.tables import number_rows, slices
+from shopstream.llm.words import split_words
 
 END_ID = 1
-#: words whose ids a task remembers, and the text it splits at a time
-KNOWN_WORDS = 400_000
-CHARS_AT_ONCE = 1_000_000
+#: units whose ids a task remembers, and the text it splits at a time
+KNOWN_UNITS = 400_000
+BYTES_AT_ONCE = 2_000_000
+UNITS_AT_ONCE = 500
 
 
 class Run(NamedTuple):
@@ -67,29 +73,26 @@ class _Planner:
         self.sequences += n
 
     def reduce(self) -> None:
-        """Fix the sets that dominate all others beside their largest item."""
+        """Fix the sets that dominate all others with one of their items."""
         changed = True
         while changed:
             changed = False
-            lengths = sorted(self.left)
-            for large in reversed(lengths):
+            for large in sorted(self.left, reverse=True):
                 while n := self.left.get(large, 0):
-                    room = self.capacity - large
-                    while lengths and lengths[0] not in self.left:
-                        lengths.pop(0)
-                    rest = [x for x in lengths[:3] if x in self.left]
-                    others = [x for x in rest for _ in range(min(2, self.left[x] - (x == large)))][:2]
+                    room, lengths = self.capacity - large, sorted(self.left)
+                    # the two smallest of the other items; three lengths hold them, as one may be this item's own
+                    others = [x for x in lengths[:3] for _ in range(min(2, self.left[x] - (x == large)))][:2]
                     if not others or others[0] > room:
                         self.fix(large, None, n if large > room else 1)
-                        changed = True
-                        continue
-                    partner = room if room in self.left else None
-                    if partner is None and (len(others) < 2 or sum(others) > room):
-                        partner = next(x for x in reversed(lengths[:bisect.bisect_right(lengths, room)])
-                                       if self.left.get(x, 0) > (x == large))
-                    if partner is None or (partner == large and n < 2):
-                        break
-                    self.fix(large, partner, n // 2 if partner == large else min(n, self.left[partner]))
+                    else:
+                        if len(others) < 2 or sum(others) > room:
+                            fitting = lengths[:bisect.bisect_right(lengths, room)]
+                            partner = next(x for x in reversed(fitting) if self.left[x] > (x == large))
+                        elif self.left.get(room, 0) > (room == large):
+                            partner = room
+                        else:
+                            break
+                        self.fix(large, partner, n // 2 if partner == large else min(n, self.left[partner]))
                     changed = True
 
     def best_fit(self) -> None:
@@ -136,36 +139,69 @@ def plan(counts: dict[int, int], capacity: int) -> list[Run]:
     return sorted(p.runs)
 
 
+#: How the tokenizer splits lower-cased text into units, and its units that are not runs of letters.
+UNITS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+MARKS = r"('s|'t|'re|'ve|'m|'ll|'d|[^\t-\r \p{L}\p{N}]+|\p{N})"
+#: Anything but Latin letters, digits, usual marks and plain white space.
+UNUSUAL = r"[^\t-\r -~\x{a1}-\x{12f}\x{131}-\x{24f}\x{2010}-\x{2027}\x{20ac}]"
+
+
 class Encoder:
     """Token ids of whole texts as little-endian bytes, with an end mark.
 
-    The tokenizer drops white space and never joins characters across it, so
-    the ids of a text are those of its words in turn, and each word is
-    tokenised once while it is remembered.
+    A tokenizer that lower-cases texts and splits them into UNITS gives a text the ids
+    of its units in turn.  These are cut out for all texts of a part at once, and each
+    distinct one is tokenised once while it is remembered.  Texts with UNUSUAL
+    characters, and those for other tokenizers, are tokenised as they are.
     """
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(spec)
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer, parts = Tokenizer.from_str(spec), json.loads(spec)
+        steps = [s["type"] for s in (parts["normalizer"] or {}).get("normalizers", [])]
+        cuts = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.by_units = (steps == ["NFC", "Replace", "Lowercase"] and [c["type"] for c in cuts] == ["Split", "ByteLevel"]
+                         and cuts[0]["pattern"] == {"Regex": UNITS})
+        self.units_only = Tokenizer(self.tokenizer.model)
+        self.units_only.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        end = np.array([END_ID], "<u4").tobytes()
-        texts = [t or "" for t in texts]
-        for part in slices([len(t) for t in texts], CHARS_AT_ONCE):
-            split = [t.replace("\n", " ").split(" ") for t in texts[part]]
-            words = set().union(*split)
-            if len(self.known) > KNOWN_WORDS:
-                self.known = {}
-            new = list(words - self.known.keys())
-            for word, got in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(got.ids, "<u4").tobytes()
-            for own in split:
-                yield b"".join(map(self.known.__getitem__, own)) + end
-            if sum(map(len, new)) > CHARS_AT_ONCE // 2:  # very long words aren't worth their memory
-                self.known = {}
+    def _learn(self, units: list[str]) -> None:
+        for at in range(0, len(units), UNITS_AT_ONCE):
+            part = units[at:at + UNITS_AT_ONCE]
+            got = self.units_only.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids, ends = np.array(got.ids, "<u4").tobytes(), np.cumsum(np.bincount(got.word_ids, minlength=len(part))) * 4
+            for unit, start, end in zip(part, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+                self.known[unit] = ids[start:end]
+
+    def _from_units(self, texts: pa.StringArray) -> list[bytes]:
+        if len(self.known) > KNOWN_UNITS:
+            self.known = {}
+        units, lengths = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), MARKS, r" \1 "))
+        coded = units.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self._learn([u for u in distinct if u not in self.known])
+        ids = [self.known[u] for u in distinct]
+        # the ids of all units in a row, from those of the distinct ones
+        size, unit = np.fromiter(map(len, ids), np.int64, len(ids)) // 4, coded.indices.to_numpy()
+        count = size[unit]
+        ends = np.concatenate([[0], np.cumsum(count)])
+        place = np.repeat((np.cumsum(size) - size)[unit] - ends[:-1], count) + np.arange(ends[-1])
+        whole = np.frombuffer(b"".join(ids), "<u4")[place].tobytes()
+        stops = (ends[np.cumsum(lengths)] * 4).tolist()
+        return [whole[start:stop] for start, stop in zip([0, *stops[:-1]], stops, strict=True)]
+
+    def encode(self, texts: pa.StringArray) -> Iterator[bytes]:
+        texts, end = pc.fill_null(texts, ""), np.array([END_ID], "<u4").tobytes()
+        for cut in slices(pc.binary_length(texts).to_pylist(), BYTES_AT_ONCE):
+            part = texts[cut]
+            usual = pc.invert(pc.match_substring_regex(part, UNUSUAL)) if self.by_units else pa.array([False] * len(part))
+            fast = iter(self._from_units(part.filter(usual)) if pc.any(usual).as_py() else ())
+            whole = iter(self.tokenizer.encode_batch_fast(part.filter(pc.invert(usual)).to_pylist(), add_special_tokens=False))
+            for from_units in usual.to_pylist():
+                yield (next(fast) if from_units else np.array(next(whole).ids, "<u4").tobytes()) + end
 
 
 def pieces_of(ids: bytes, capacity: int) -> Iterator[tuple[int, int, bytes]]:
@@ -179,7 +215,7 @@ def _cut(key: str, text: str, spec: str, capacity: int) -> Callable:
         encoder = Encoder(spec)
         for batch in batches:
             rows = [(doc, piece, start, len(ids) // 4, zlib.crc32(ids))
-                    for doc, whole in zip(batch[key], encoder.encode(batch[text].tolist()), strict=True)
+                    for doc, whole in zip(batch[key], encoder.encode(pa.array(batch[text], pa.string())), strict=True)
                     for piece, start, ids in pieces_of(whole, capacity)]
             yield pd.DataFrame(rows, columns=[key, "piece", "start", "length", "ids_crc32"])
     return run
@@ -227,7 +263,7 @@ def build_sequences(documents: DataFrame, packed: DataFrame, tokenizer: str, cap
     def ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(tokenizer)
         for batch in batches:
-            for doc, whole in zip(batch[key], encoder.encode(batch[text].tolist()), strict=True):
+            for doc, whole in zip(batch[key], encoder.encode(pa.array(batch[text], pa.string())), strict=True):
                 yield pd.DataFrame([(doc, piece, np.frombuffer(part, "<u4").astype("i4"))
                                     for piece, _, part in pieces_of(whole, capacity)], columns=[key, "piece", "ids"])
 
