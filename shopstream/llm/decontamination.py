@@ -8,13 +8,15 @@ apples, Ann eats 3" fits "Tom has 5 apples, Tom eats 5" but not "Tom has 5
 apples, Bob eats 7".  Windows of documents and benchmark meet in a hash join.
 
 Windows start at every word on both sides, so any WINDOW words that both have in
-a row are found.  An item shorter than that is one window as a whole, down to a
-single word.
+a row are found.  An item shorter than that is one window as a whole.  If it has
+fewer than PLAIN words besides its slots, such as "In 1999" or "Paris", it would turn
+up in ordinary text, so it counts only where it is the whole document, word for word.
 
 Names are capitalised words, wherever they stand, except for OPENERS, which
 are capitalised at the start of sentences and in titles.  Windows with more
 slots than plain words are compared by their actual words, since any list of
 numbers or names would fit their template.  Null or empty texts match nothing.
+Repeated documents are counted together under their id.  Other columns are not used.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.tables import written
 
-WINDOW = 8
+WINDOW, PLAIN = 8, 4
 
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "yards", "miles", "mg", "g", "kg", "grams", "tons",
          "pounds", "ounces", "ml", "l", "liters", "litres", "gallons", "seconds", "minutes", "hours", "days", "weeks",
@@ -74,13 +76,18 @@ def window_names(words: Column, length: Column) -> Column:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id",
                text: str = "text") -> DataFrame:
     """``key``, ``item`` and ``windows``, the number of the document's windows that the item has too."""
-    items = (benchmark.select(item, template_words(F.col(text)).alias("words"))
-             .withColumn("length", F.least(F.size("words"), F.lit(WINDOW))))
+    items = benchmark.select(item, template_words(F.col(text)).alias("words"))
+    plain = F.size(F.filter("words", lambda w: ~_is_slot(w)))
+    length = F.when((F.size("words") >= WINDOW) | (plain >= PLAIN), F.least(F.size("words"), F.lit(WINDOW))).otherwise(0)
+    items = items.withColumn("length", length)
+    whole = F.array(F.xxhash64(F.lit("whole"), "words"))
+    few = (F.size("words") > 0) & (F.size("words") < WINDOW)
     # written first, so that Spark knows the size when it chooses how to join
-    known = written(items.select(item, "length", F.explode(window_names(F.col("words"), F.col("length"))).alias("window"))
-                    .distinct(), "leaks")
-    lengths = [r.length for r in known.select("length").distinct().collect()] or [WINDOW]  # at most WINDOW rows
-    names = F.concat(*(window_names(F.col("words"), F.lit(n)) for n in sorted(lengths)))
+    known = written(items.select(item, "length", F.explode(F.when((F.col("length") == 0) & few, whole).otherwise(
+        window_names(F.col("words"), F.col("length")))).alias("window")).distinct(), "leaks")
+    lengths = [r.length for r in known.select("length").distinct().collect() if r.length]  # at most WINDOW rows
+    names = F.concat(*(window_names(F.col("words"), F.lit(n)) for n in sorted(lengths)),
+                     F.when(few, whole).otherwise(F.array().cast("array<bigint>")))
     # explode() would have the array computed twice, to filter out empty ones first
     windows = (documents.select(key, template_words(F.col(text)).alias("words"))
                .select(key, F.explode_outer(names).alias("window")))
