@@ -169,11 +169,6 @@ def daily_event_volume(staged_with_arrival: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")))
 
 
-def arrival_time(messages: DataFrame) -> DataFrame:
-    """Topic messages with ``arrival`` as naive UTC time, for joins back to staging."""
-    return messages.withColumn("arrival", naive_utc(F.col("msg_ts")))
-
-
 def price_drift(events: DataFrame, products: DataFrame) -> DataFrame:
     """Per product id with a catalog price: priced events, events off the catalog price, largest gap.
 
@@ -196,14 +191,14 @@ def busiest_user_share(events: DataFrame) -> DataFrame:
     """Per event date: the user with the most staged events and that user's share of the day's events.
 
     One account holding a large share of a day's traffic is the signature
-    of a bot; ties go to the smallest user id.
+    of a bot; ties go to the smallest user id.  Events without a user count
+    for their day only.
     """
-    day = F.to_date("event_timestamp")
-    per_user = (events.where(F.col("event_timestamp").isNotNull() & F.col("user_id").isNotNull())
-                .groupBy(day.alias("event_date"), "user_id").agg(F.count(F.lit(1)).alias("user_events")))
-    per_day = per_user.groupBy("event_date").agg(
-        F.sum("user_events").alias("day_events"),
-        F.min(F.struct((-F.col("user_events")).alias("neg"), F.col("user_id").alias("user_id"))).alias("top"))
-    return per_day.select("event_date", F.col("top.user_id").alias("user_id"),
-                          (-F.col("top.neg")).alias("user_events"), "day_events",
-                          ((-F.col("top.neg")) / F.col("day_events")).alias("share"))
+    per_user = (events.where(F.col("event_timestamp").isNotNull())
+                .groupBy(F.to_date("event_timestamp").alias("event_date"), "user_id")
+                .agg(F.count(F.lit(1)).alias("user_events")))
+    most = F.min(F.when(F.col("user_id").isNotNull(), F.struct((-F.col("user_events")).alias("neg"), "user_id")))
+    per_day = per_user.groupBy("event_date").agg(F.sum("user_events").alias("day_events"), most.alias("top"))
+    return per_day.where("top IS NOT NULL").select(
+        "event_date", F.col("top.user_id").alias("user_id"), (-F.col("top.neg")).alias("user_events"), "day_events",
+        ((-F.col("top.neg")) / F.col("day_events")).alias("share"))

@@ -18,8 +18,9 @@ merge may run at a time.
 from __future__ import annotations
 
 import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +30,7 @@ from shopstream.functions.timeutil import naive_utc, seconds_crossed
 from shopstream.operators import sessions as S
 from shopstream.operators import staging
 from shopstream.session import configure
-from shopstream.sources.tables import list_files, materialize, read_or_empty, read_table, table_exists
+from shopstream.sources.tables import files_below, materialize, read_or_empty, read_table
 
 _BATCH_LOG = T.StructType([T.StructField("batch_id", T.StringType())])
 _LAYOUT = "arrival_date"
@@ -134,52 +135,63 @@ class SessionFactTable:
 
 # Exported message files ----------------------------------------------------------
 
-_LOADED_FILES = T.StructType([T.StructField("source_file", T.StringType())])
+_LOADED_FILES = T.StructType([T.StructField("load", T.StringType()), T.StructField("source_file", T.StringType())])
 _LINES = T.StructType([T.StructField("value", T.StringType())])
+_RAW_LINES = T.StructType([
+    T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("event_data", T.VariantType()), T.StructField("corrupt_payload", T.StringType()),
+    T.StructField("loaded_at", T.TimestampNTZType())])
 
 
 def load_event_files(spark: SparkSession, source_dir: str, raw_table: str) -> DataFrame:
     """Load new exported message files (one JSON message per line) into a raw event table.
 
-    Files already listed in the table's ``_loaded_files`` log are skipped, so
-    a rerun appends nothing.  Lines keep their 1-based number within the
-    file, computed per file split from Spark's file metadata without
-    gathering a file into one task.  Returns the whole raw table
-    ``source_file, line_no, event_data, corrupt_payload, loaded_at``.
+    Each load writes a folder of its own and then records its files in the
+    table's ``_loaded_files`` log.  Recorded files are skipped, so a rerun
+    appends nothing, and only recorded loads are read, so a load that stopped
+    half-way counts for nothing and its files are loaded by the next run.
+    Lines keep their 1-based number within the file, computed per file split
+    from Spark's file metadata without gathering a file into one task.
+    Returns the whole raw table ``source_file, line_no, event_data,
+    corrupt_payload, loaded_at``.
     """
     configure(spark)
     root = source_dir.rstrip("/")
-    loaded_path = f"{raw_table.rstrip('/')}/_loaded_files"
-    done = {r.source_file for r in read_or_empty(spark, loaded_path, _LOADED_FILES).collect()}
-    files = [p for p in list_files(spark, root) if _relative(p, root) not in done]
+    table = raw_table.rstrip("/")
+    done = read_or_empty(spark, f"{table}/_loaded_files", _LOADED_FILES)
+    found = files_below(spark, root).withColumn("source_file", _relative(F.col("path"), root))
+    # the paths of new files only
+    files = [r.path for r in found.join(done, "source_file", "left_anti").select("path").collect()]
     if files:
-        lines = (spark.read.schema(_LINES).option("lineSep", "\n").text(files)
-                 .select("value",
-                         F.col("_metadata.file_path").alias("file_path"),
-                         F.col("_metadata.file_block_start").alias("block_start"),
-                         F.monotonically_increasing_id().alias("row_id")))
-        blocks = (lines.groupBy("file_path", "block_start")
-                  .agg(F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("n")))
-        blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("n").over(
-            _block_window()), F.lit(0)) - F.col("n"))
-        numbered = lines.join(blocks, ["file_path", "block_start"])
-        doc = J.strict_json(F.col("value"))
-        local = F.regexp_replace(F.col("file_path"), r"^file:/+", "/")
-        rows = numbered.select(
-            F.substring(local, len(_plain(root)) + 2, 1 << 30).alias("source_file"),
-            (F.col("lines_before") + F.col("row_id") - F.col("first_row") + F.lit(1)).alias("line_no"),
-            doc.alias("event_data"),
-            F.when(doc.isNull(), F.col("value")).alias("corrupt_payload"),
-            naive_utc(F.current_timestamp()).alias("loaded_at"),
-        )
-        rows.write.mode("append").parquet(f"{raw_table.rstrip('/')}/data")
-        spark.createDataFrame([(_relative(p, root),) for p in files], _LOADED_FILES).write.mode(
-            "append").parquet(loaded_path)
-    data = f"{raw_table.rstrip('/')}/data"
-    if not table_exists(spark, data):
-        return spark.createDataFrame([], "source_file string, line_no bigint, event_data variant, "
-                                         "corrupt_payload string, loaded_at timestamp_ntz")
-    return read_table(spark, data)
+        load = uuid.uuid4().hex
+        _numbered_lines(spark, files, root).write.parquet(f"{table}/data/load=load-{load}")
+        names = spark.createDataFrame([(p,) for p in files], "path string")
+        # one file, so that the log holds all files of a load or none
+        (names.select(F.lit(f"load-{load}").alias("load"), _relative(F.col("path"), root).alias("source_file"))
+         .coalesce(1).write.mode("append").parquet(f"{table}/_loaded_files"))
+    loads = read_or_empty(spark, f"{table}/_loaded_files", _LOADED_FILES).select("load").distinct()
+    stored = read_or_empty(spark, f"{table}/data", T.StructType([*_RAW_LINES, _LOADED_FILES["load"]]))
+    return stored.join(loads, "load", "left_semi").select(*_RAW_LINES.names)
+
+
+def _numbered_lines(spark: SparkSession, files: list[str], root: str) -> DataFrame:
+    lines = (spark.read.schema(_LINES).option("lineSep", "\n").text(files)
+             .select("value",
+                     F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_block_start").alias("block_start"),
+                     F.monotonically_increasing_id().alias("row_id")))
+    blocks = (lines.groupBy("file_path", "block_start")
+              .agg(F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("n")))
+    blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("n").over(
+        _block_window()), F.lit(0)) - F.col("n"))
+    doc = J.strict_json(F.col("value"))
+    return lines.join(blocks, ["file_path", "block_start"]).select(
+        _relative(F.col("file_path"), root).alias("source_file"),
+        (F.col("lines_before") + F.col("row_id") - F.col("first_row") + F.lit(1)).alias("line_no"),
+        doc.alias("event_data"),
+        F.when(doc.isNull(), F.col("value")).alias("corrupt_payload"),
+        naive_utc(F.current_timestamp()).alias("loaded_at"),
+    )
 
 
 def _block_window():
@@ -187,12 +199,7 @@ def _block_window():
         Window.unboundedPreceding, Window.currentRow)
 
 
-def _plain(path: str) -> str:
-    """A local path without its ``file:`` scheme; other schemes are kept."""
-    return re.sub(r"^file:/+", "/", path).rstrip("/")
-
-
-def _relative(path: str, root: str) -> str:
-    prefix = _plain(root) + "/"
-    plain = _plain(path)
-    return plain[len(prefix):] if plain.startswith(prefix) else plain
+def _relative(path: Column, root: str) -> Column:
+    """A path below ``root`` without it; local paths may come with or without their ``file:`` scheme."""
+    plain_root = re.sub(r"^file:/+", "/", root)
+    return F.substring(F.regexp_replace(path, r"^file:/+", "/"), len(plain_root) + 2, 1 << 30)

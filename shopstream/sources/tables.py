@@ -70,14 +70,6 @@ def append_log(df: DataFrame, path: str, schema: T.StructType, stamp_col: str |
     return out
 
 
-def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to ``path`` and return the written table.
 
@@ -90,8 +82,8 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the data files below ``folder`` (names starting with '_' or '.' skipped)."""
+def files_below(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each data file below ``folder`` (names starting with '_' or '.' skipped)."""
     if not table_exists(spark, folder):
-        return []
-    return sorted(_listing(spark, folder).inputFiles())
+        return spark.createDataFrame([], "path string")
+    return _listing(spark, folder)

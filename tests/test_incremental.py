@@ -8,7 +8,7 @@ from fixtures import GOLDEN_PAYLOADS, topic
 from shopstream.operators import sessions as S
 from shopstream.operators import staging
 from shopstream.plans import incremental
-from shopstream.sources.tables import list_files
+from shopstream.sources.tables import files_below
 
 
 def facts_of(spark, msgs):
@@ -37,9 +37,9 @@ def test_merge_rewrites_only_touched_partitions(spark, scratch):
     table = incremental.SessionFactTable(spark, f"{scratch}/facts")
     table.initialise(day1)
     table.merge(day2, "day2")
-    stamp = {p: os.path.getmtime(p.replace("file:", "")) for p in list_files(spark, f"{scratch}/facts/data")}
+    stamp = {p: os.path.getmtime(p.replace("file:", "")) for (p,) in files_below(spark, f"{scratch}/facts/data").collect()}
     table.merge(late, "late")
-    after = {p: os.path.getmtime(p.replace("file:", "")) for p in list_files(spark, f"{scratch}/facts/data")}
+    after = {p: os.path.getmtime(p.replace("file:", "")) for (p,) in files_below(spark, f"{scratch}/facts/data").collect()}
     untouched = [p for p in stamp if "arrival_date=2024-01-01" in p]
     assert untouched and all(after.get(p) == stamp[p] for p in untouched)
     all_msgs = day1.unionByName(day2).unionByName(late)
@@ -81,3 +81,23 @@ def test_file_load_numbers_lines_and_skips_loaded_files(spark, scratch):
     assert by_file[15].corrupt_payload == "not json" and by_file[16].corrupt_payload == ""
     assert by_file[0].event_data is not None
     assert incremental.load_event_files(spark, src, f"{scratch}/raw").count() == len(lines) + 1
+
+
+def test_a_file_load_that_stopped_is_repeated_whole(spark, scratch, monkeypatch):
+    src, raw = f"{scratch}/export", f"{scratch}/raw"
+    spark.createDataFrame([("[1]",), ("[2]",)], "value string").coalesce(1).write.text(f"{src}/p=0")
+    incremental.load_event_files(spark, src, raw)
+    spark.createDataFrame([("[3]",), ("[4]",)], "value string").coalesce(1).write.text(f"{src}/p=1")
+
+    def stop(*_args, **_kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        # the lines are written, but their files are not recorded
+        patch.setattr(type(spark), "createDataFrame", stop)
+        with pytest.raises(KeyboardInterrupt):
+            incremental.load_event_files(spark, src, raw)
+    for _ in range(2):
+        rows = incremental.load_event_files(spark, src, raw)
+        lines = rows.select(F.substring("source_file", 1, 3), "line_no", F.to_json("event_data")).collect()
+        assert sorted(map(tuple, lines)) == [("p=0", 1, "[1]"), ("p=0", 2, "[2]"), ("p=1", 1, "[3]"), ("p=1", 2, "[4]")]

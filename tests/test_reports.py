@@ -105,4 +105,4 @@ def test_busiest_user_share_per_day(spark):
                             ("c", "u1", "t", "view", "P", "x", 1.0, day2), ("d", None, "t", "view", "P", "x", 1.0, day2)])
     rows = {str(r.event_date): (r.user_id, r.user_events, r.day_events, r.share)
             for r in R.busiest_user_share(staged).collect()}
-    assert rows == {"2024-01-01": ("bot", 6, 7, 6 / 7), "2024-01-02": ("u1", 1, 2, 0.5)}
+    assert rows == {"2024-01-01": ("bot", 6, 7, 6 / 7), "2024-01-02": ("u1", 1, 3, 1 / 3)}

@@ -1,7 +1,11 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from fixtures import GOLDEN_PAYLOADS, topic
+from shopstream import schemas
 from shopstream.operators import staging
+from shopstream.sources.topic import kafka_messages
 
 
 def test_golden_messages_stage_fourteen_rows(spark):
@@ -84,3 +88,14 @@ def test_staging_decodes_each_payload_in_one_place(spark, capsys):
     # the optimized plan names the decode by its implementation
     decode_sites = [line for line in plan.splitlines() if "parseJson(" in line]
     assert len(decode_sites) == 1 and decode_sites[0].lstrip(" +-").startswith("Project")
+
+
+def test_kafka_rows_become_topic_messages(spark):
+    raw = spark.createDataFrame([(b"k", bytearray("{\"a\": \"é\"}".encode()), "events", 3, 7, dt.datetime(2025, 3, 1), 0),
+                                 (None, None, "events", 0, 8, dt.datetime(2025, 3, 2), 0)],
+                                "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+                                "timestampType int")
+    got = kafka_messages(raw)
+    assert got.columns == schemas.TOPIC_MESSAGES.names
+    assert [f.dataType for f in got.schema] == [f.dataType for f in schemas.TOPIC_MESSAGES]
+    assert [(r.msg_partition, r.msg_offset, r.payload) for r in got.collect()] == [(3, 7, '{"a": "é"}'), (0, 8, None)]
