@@ -13,7 +13,8 @@ calls have the same id), ``conflicting parent`` (the call builds on one of those
 result`` (the id has several results), ``no result``; or else ``ok``.  A result
 without a call is kept as ``orphan result``.  Only rows that are equal in every
 column count once.  Calls and results that can't be told apart by id are not
-linked: each stays a line of its own.
+linked: each stays a line of its own.  Arguments must be exactly one JSON object,
+of which the last value counts if a key repeats; a line leaves out any others.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions.json import is_object, strict_json
 from shopstream.llm.tables import written
+from shopstream.session import configure
 
 #: Tool name -> its required arguments with their types (string, number or boolean).
 Schemas = Mapping[str, Mapping[str, str]]
@@ -53,22 +56,22 @@ def _depths(calls: DataFrame) -> DataFrame:
                        F.when(F.col("next").isNotNull(), "cycle").otherwise(F.col("end")).alias("end"))
 
 
-def _valid(name: Column, arguments: Column, schemas: Schemas) -> Column:
+def _valid(name: Column, document: Column, schemas: Schemas) -> Column:
     """Whether every argument that the tool requires is there with its type; null for an unknown tool."""
-    # keys and raw values, where strings are told from other values by what stands after the key
-    kinds = {"string": r'\s*"', "number": r"\s*-?[0-9]", "boolean": r"\s*(?:true|false)\b"}
+    kinds = {"string": "^STRING", "number": "^(BIGINT|DECIMAL|DOUBLE|FLOAT)", "boolean": "^BOOLEAN"}
 
     def fits(fields: Mapping[str, str]) -> Column:
-        checks = [arguments.rlike(rf'[{{,]\s*"{field}"\s*:{kinds[kind]}') for field, kind in fields.items()]
-        return reduce(Column.__and__, checks, F.coalesce(F.json_object_keys(arguments).isNotNull(), F.lit(False)))
+        checks = [F.schema_of_variant(F.try_variant_get(document, f"$['{field}']", "variant")).rlike(kinds[kind])
+                  for field, kind in fields.items()]
+        return F.coalesce(reduce(Column.__and__, checks, is_object(document)), F.lit(False))
 
     return reduce(lambda case, tool: case.when(name == tool[0], fits(tool[1])), schemas.items(),
                   F.when(F.lit(False), F.lit(None).cast("boolean")))
 
 
-def _canonical(arguments: Column) -> Column:
-    """A JSON object with its keys in order and no white space outside strings; null if it isn't one."""
-    return F.when(F.json_object_keys(arguments).isNotNull(), F.try_parse_json(arguments))
+def _canonical(document: Column) -> Column:
+    """A JSON object, which is written with its keys in order and no white space outside strings; else null."""
+    return F.when(is_object(document), document)
 
 
 def _by_id(rows: DataFrame, columns: list[str], number: str) -> tuple[DataFrame, DataFrame]:
@@ -93,12 +96,14 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Schemas) -> D
     ``calls`` has conv_id, call_id, name, arguments and after; ``results`` has
     conv_id, call_id and content.
     """
+    configure(calls.sparkSession)
     asked = ["name", "arguments", "after"]
     calls, other_calls = _by_id(calls.select(*KEYS, *asked), asked, "calls")
     results, other_results = _by_id(results.select(*KEYS, "content"), ["content"], "results")
     # an id with several calls or results is here for its other side only
     linked = calls.join(_depths(calls), KEYS, "left").join(results, KEYS, "full").where("calls = 1 OR results = 1")
-    valid = _valid(F.col("name"), F.col("arguments"), schemas)
+    linked = linked.withColumn("document", strict_json(F.col("arguments")))
+    valid = _valid(F.col("name"), F.col("document"), schemas)
     status = (F.when(F.col("calls").isNull(), "orphan result").when(F.col("calls") > 1, "conflicting call")
               .when(F.col("end").isNotNull(), F.col("end"))
               .when(valid.isNull(), "unknown tool").when(~valid, "invalid arguments")
@@ -109,6 +114,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Schemas) -> D
         no_id = F.col("conv_id").isNull() | F.col("call_id").isNull()
         lines = lines.unionByName(rows.drop("after").withColumn("status", F.when(no_id, "no id").otherwise(conflict)),
                                   allowMissingColumns=True)
-    line = F.to_json(F.struct(_canonical(F.col("arguments")).alias("arguments"), F.col("call_id").alias("id"),
+    lines = lines.withColumn("document", strict_json(F.col("arguments")))
+    line = F.to_json(F.struct(_canonical(F.col("document")).alias("arguments"), F.col("call_id").alias("id"),
                               "name", F.col("content").alias("result")))
     return lines.select(*KEYS, "depth", "status", line.alias("line"))
