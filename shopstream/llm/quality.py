@@ -5,9 +5,8 @@ that overlap by WIDTH - 1 bytes, so every place of the whole text is seen.  Each
 filter's strongest response in a chunk counts, and the means over all chunks are
 combined into one probability.
 
-The network learns from at most ``rows`` labelled documents, chosen by a hash of
-their ids, and from at most CHUNKS_PER_TEXT chunks of each, spread over the
-text.  Scores always cover whole texts.  Null and empty texts are scored as one
+The network learns from the whole texts of at most ``rows`` labelled documents,
+chosen by a hash of their ids.  Null and empty texts are scored as one
 empty chunk.  With labels of one kind only, or none, every score is their mean
 or 0.5.
 """
@@ -25,7 +24,6 @@ from pyspark.sql import functions as F
 from shopstream.llm.tables import slices
 
 WIDTH, FILTERS, CHUNK = 5, 16, 128
-CHUNKS_PER_TEXT = 32
 STEPS, BATCH, RATE = 600, 64, 0.01
 BYTES_AT_ONCE = 1 << 18
 
@@ -101,28 +99,18 @@ def train(samples: list[np.ndarray], labels: np.ndarray) -> Network:
     return Network(filters, weights, float(bias[0]))
 
 
-def _sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            own = chunks(text)
-            spread = np.unique(np.linspace(0, len(own) - 1, CHUNKS_PER_TEXT).astype(int))
-            rows.append(own[spread].tobytes())
-        yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "chunks": rows})
-
-
 def fit(documents: DataFrame, labels: DataFrame, rows: int = 4000, key: str = "doc_id", text: str = "text",
         label: str = "quality") -> Network:
-    """Learn from ``labels`` (``key`` and a 0 or 1 in ``label``); rows with a null in either are left out."""
-    kind = labels.schema[key].dataType.simpleString()
+    """Learn from ``labels`` (``key`` and a 0 or 1 in ``label``); rows with a null in either are left out.
+
+    Of rows that share an id, the first text in order counts.
+    """
     chosen = (labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label")).dropna()
               .orderBy(F.xxhash64("id"), "id", "label").limit(rows))
-    # the sample's size is bounded by ``rows``
     known = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-    got = known.mapInPandas(_sample, f"id {kind}, label int, chunks binary").collect()
-    got.sort(key=lambda r: (r["id"], r["label"], bytes(r["chunks"])))
-    return train([np.frombuffer(r["chunks"], np.uint8).reshape(-1, CHUNK + WIDTH - 1) for r in got],
-                 np.array([r["label"] for r in got], float))
+    # at most ``rows`` texts
+    got = sorted(known.groupBy("id", "label").agg(F.min("text").alias("text")).collect(), key=lambda r: (r.id, r.label))
+    return train([chunks(r.text) for r in got], np.array([r.label for r in got], float))
 
 
 def quality_score(net: Network, text: Column) -> Column:
