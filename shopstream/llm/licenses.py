@@ -6,7 +6,8 @@ word are tried in order on the words from there on, and the first that fits
 gives a detection, an interval of words with a label and a priority.  A
 detection inside a longer one of the same or a better priority is suppressed.
 
-All work on a text stays in its row.  A null text counts as empty.
+All work on a text stays in its row, so repeated rows get the same result.  A
+null text counts as empty.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.llm.tables import set_aside
+
 #: Characters between words, once A-Z are lower case; a word is any other run.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: The same in texts that still have their capitals.
@@ -30,11 +33,12 @@ PHRASES = {
 }
 
 #: A lower-case text that holds none of these, nor CC_BY, names no licence.
-KEYWORDS = ("licen", "public", "copyleft", "gpl", "commons", "cc0", "wtfpl", "reserved", "bsd", "gfdl", "permission")
+KEYWORDS = ("licen", "public", "copyleft", "gpl", "commons", "cc0", "wtfpl", "reserved", "bsd", "gfdl", "permission",
+            "redistribution")
 CC_BY = r"cc[^0-9a-z]+by"
 
 #: No rule looks at more words than this.
-REACH = 14
+REACH = 24
 
 #: Confidence by priority: a licence with its version, a licence, a mention.
 CONFIDENCE = (1.0, 0.9, 0.6)
@@ -51,6 +55,9 @@ def _rules() -> list[tuple[str, str, str, int]]:
     later = f" {or_later}"
     licence = r"licen[cs]e"
     version = r"(?: version| v)? ?"
+    # the usual notice in source files: "... as published by ...; either version 2 of the License, or ..."
+    notice = "(?: as published by the free software foundation(?: either)?)?"
+    of_it = f"(?: of the {licence})?"
     for name, short, versions in ((r"general public", "gpl", ("3", "2", "1")),
                                   (r"lesser general public", "lgpl", ("3", "2 1", "2")),
                                   (r"library general public", "lgpl", ("2",)),
@@ -59,8 +66,8 @@ def _rules() -> list[tuple[str, str, str, int]]:
         for v in versions:
             spdx = f"{short}-{v.replace(' ', '.')}" + ("" if " " in v else ".0")
             number = v if " " in v else f"{v}(?: 0)?"
-            add("gnu", f"{name} {licence}{version}{number}{later}", f"{spdx}-or-later", 0)
-            add("gnu", f"{name} {licence}{version}{number}", f"{spdx}-only", 0)
+            add("gnu", f"{name} {licence}{notice}{version}{number}{of_it}{later}", f"{spdx}-or-later", 0)
+            add("gnu", f"{name} {licence}{notice}{version}{number}{of_it}", f"{spdx}-only", 0)
             add(short, f"(?:version |v ?)?{number}{later}", f"{spdx}-or-later", 0)
             add(short, f"(?:version |v ?)?{number}", f"{spdx}-only", 0)
             # in one word, as in GPLv3 or LGPLv2.1
@@ -115,7 +122,8 @@ def _rules() -> list[tuple[str, str, str, int]]:
     for first, rest, label in (
             ("public", "domain", "public-domain"), ("all", "rights reserved", "proprietary"),
             ("mit", f"style {licence}", "mit"), ("bsd", f"style {licence}", "bsd"),
-            ("permission", "is hereby granted free of charge", "mit")):
+            ("permission", "is hereby granted free of charge", "mit"),
+            ("redistribution", "and use in source and binary forms with or without modification are permitted", "bsd")):
         add(first, rest, label, 2)
     return rules
 
@@ -142,8 +150,10 @@ def scan_licenses(documents: DataFrame, text: str = "text") -> DataFrame:
 
     ``places`` holds the start and label of each phrase that always counts;
     ``detections`` holds label, priority, start and end (in words) of what the
-    rules found and did not suppress.
+    rules found and did not suppress.  A column named like one of these gives way
+    to it.
     """
+    documents, restore = set_aside(documents, text)
     body = F.coalesce(F.col(text), F.lit(""))
     lower = F.translate(body, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = F.filter(F.split(lower, GAP), lambda w: w != "")
@@ -171,8 +181,8 @@ def scan_licenses(documents: DataFrame, text: str = "text") -> DataFrame:
     hit = reduce(Column.__or__, (F.contains(folded, F.lit(k)) for k in KEYWORDS),
                  F.contains(folded, F.lit("cc")) & folded.rlike(CC_BY))
     none = F.array().cast("array<string>")
-    return (documents
-            .withColumn("_hit", hit)
+    return restore(
+            documents.withColumn("_hit", hit)
             .withColumn("_words", F.when(F.col("_hit"), words).otherwise(none))
             .withColumn("n_words", F.when(F.col("_hit"), F.size("_words"))
                         .otherwise(F.size(F.array_remove(F.split(body, RAW_GAP), ""))).cast("long"))

@@ -9,7 +9,7 @@ the large ones settle most of the bytes and the small ones level out what is
 left, down to about the size of one document.
 
 A null text counts as an empty one.  Repeated rows are kept and stay together.
-A single text that outweighs a shard fills a shard of its own.
+A text that outweighs a shard makes its shard the largest by what it is over.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import heapq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.tables import number_rows
+from shopstream.llm.tables import number_rows, set_aside
 
 LEVELS = 20
 BUNDLES_PER_LEVEL = 256
@@ -43,8 +43,10 @@ def shard_documents(documents: DataFrame, shards: int = 16, text: str = "text")
 
     ``size`` is the text's UTF-8 length plus one for a separator; ``slot`` runs
     from 0 without gaps in each shard.  At most LEVELS * BUNDLES_PER_LEVEL
-    bundle totals reach Spark's driver, at any input size.
+    bundle totals reach Spark's driver, at any input size.  A column named like
+    one of the results gives way to it.
     """
+    documents, restore = set_aside(documents, text)
     spark = documents.sparkSession
     body = F.coalesce(F.col(text), F.lit(""))
     name = F.xxhash64(body)
@@ -60,6 +62,6 @@ def shard_documents(documents: DataFrame, shards: int = 16, text: str = "text")
     totals = numbered.groupBy("_bundle").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     placed = schedule([tuple(r) for r in totals.collect()], shards)
     plan = spark.createDataFrame(placed, "_bundle int, shard int, _first long")
-    return (numbered.join(plan, "_bundle")
-            .withColumn("slot", F.col("_first") + F.col("place"))
-            .drop("_bundle", "_first", "place"))
+    return restore(numbered.join(plan, "_bundle")
+                   .withColumn("slot", F.col("_first") + F.col("place"))
+                   .drop("_bundle", "_first", "place"))

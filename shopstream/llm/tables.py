@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +26,22 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return materialize(df, job_folder(df.sparkSession, job))
 
 
+def set_aside(rows: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``rows`` with neutral names for all columns but ``used``, and a function that gives them their names back.
+
+    So no column of the input can clash with one that an operator works with.
+    One that is named like a column of the result gives way to it.
+    """
+    names = {f"_given_{i}": c for i, c in enumerate(rows.columns) if c not in used}
+
+    def restore(result: DataFrame) -> DataFrame:
+        added = [c for c in result.columns if c not in names]
+        taken = {c.lower() for c in added}
+        return result.select(*(F.col(c).alias(name) for c, name in names.items() if name.lower() not in taken), *added)
+
+    return rows.toDF(*(c if c in used else f"_given_{i}" for i, c in enumerate(rows.columns))), restore
+
+
 def number_rows(rows: DataFrame, key: str, job: str) -> DataFrame:
     """``rows`` with ``place``: a gapless number from 0 within each value of ``key``.
 

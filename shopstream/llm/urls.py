@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.tables import written
+from shopstream.llm.tables import set_aside, written
 
 #: (verdict, rule); a rule is a host, with all its subdomains, and the start of a path.
 Rule = tuple[str, str]
@@ -74,7 +74,12 @@ def _log_ratios(counts: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
-    """``pages`` without the URL, with ``host``, ``path``, ``rule``, ``verdict`` and ``score``."""
+    """``pages`` without the URL, with ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
+
+    Repeated rows are judged alike and all kept.  A column named like one of the
+    results gives way to it.
+    """
+    pages, restore = set_aside(pages, url)
     host, path = host_and_path(F.col(url))
     parsed = written(pages.withColumns({"host": host, "path": path}).withColumnRenamed(url, "_url")
                      .withColumn("_fit", fitting_rule(F.col("host"), F.col("path"), rules))
@@ -94,5 +99,5 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFra
     else:  # as many deviations from either mean
         border = (mean_a * sd_b + mean_b * sd_a) / (sd_a + sd_b) if sd_a + sd_b else (mean_a + mean_b) / 2
     learned = F.when(F.col("score") >= border, "allow").otherwise("block")
-    return (scored.withColumn("rule", F.col("_fit.rule"))
-            .withColumn("verdict", F.coalesce("_fit.verdict", learned)).drop("_row", "_fit"))
+    return restore(scored.withColumn("rule", F.col("_fit.rule"))
+                   .withColumn("verdict", F.coalesce("_fit.verdict", learned)).drop("_row", "_fit"))
