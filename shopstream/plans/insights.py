@@ -10,7 +10,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import anomalies, customers, deliveries, intent_model, intents, reports, staging, users
+from shopstream.backends import RuleBackend
+from shopstream.operators import (accounts, anomalies, customers, deliveries, intent_model, intents, lost_sessions, reports,
+                                  revenue, staging, users)
 from shopstream.operators.sessions import session_facts
 from shopstream.plans.tables import FACT_FIELDS, ShopTables
 from shopstream.session import job_folder
@@ -74,3 +76,30 @@ def restated_kpi(spark: SparkSession, folder: str) -> DataFrame:
     rows = [reports.kpi_summary(facts).select(F.lit(basis).alias("basis"), "*") for basis, facts in (
         ("reported", session_facts(staged)), ("repeats_removed", cleaned), ("unflagged", unflagged))]
     return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def customer_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every buyer scored by how recently, how often and for how much they buy."""
+    return accounts.customer_scores(ShopTables(spark, folder).fct_sessions)
+
+
+def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts linked by shared sessions, with the flagged ones of their group."""
+    t = ShopTables(spark, folder, fields=("user_id", "session_id"))
+    return accounts.linked_accounts(t.stg_events, t.session_anomalies)
+
+
+def explain_revenue_changes(spark: SparkSession, folder: str, backend=None) -> DataFrame:
+    """Each day's change in revenue, the product behind most of it and a sentence on the reason."""
+    t = ShopTables(spark, folder, fields=("event_type", "product_id", "price", "event_timestamp"))
+    return revenue.explain_revenue_changes(revenue.revenue_changes(t.stg_events, t.products), backend or RuleBackend())
+
+
+def restore_session_ids(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Events without a session id and the id each gets back; writes the facts rebuilt with them to ``out_dir``."""
+    out = out_dir or job_folder(spark, "restored_sessions")
+    messages = ShopTables(spark, folder).topic_messages
+    staged = materialize(staging.stage_messages(messages, ("msg_partition", "msg_offset"), FACT_FIELDS), f"{out}/staged")
+    restored = materialize(lost_sessions.restore_session_ids(staged), f"{out}/restored_events")
+    materialize(session_facts(lost_sessions.with_restored_ids(staged, restored)), f"{out}/fct_sessions")
+    return restored.select("msg_partition", "msg_offset", "user_id", "restored_session_id", "gap_seconds")

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 import brute
 from shopstream.functions.timeutil import naive_utc
-from shopstream.operators import intent_model
+from shopstream.operators import accounts, intent_model, lost_sessions
 from shopstream.plans import insights
 from shopstream.plans.erasure import TABLES, CustomerRecords
 from shopstream.plans.tables import ShopTables
+from shopstream.sources.tables import read_table
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
@@ -204,3 +206,129 @@ def test_an_interrupted_erasure_changes_nothing_and_can_be_repeated(spark, scrat
             records.erase(users)
     assert records.read()["topic_messages"].count() == 11
     assert {r.table_name: r.rows_removed for r in records.erase(users).collect()}["session_intent"] == 2
+
+
+def test_customer_scores(spark, folder, facts):
+    buyers = defaultdict(list)
+    for f in facts.values():
+        if f["purchased"] and f["user_id"] is not None:
+            buyers[f["user_id"]].append(f)
+    values = {}
+    for user, own in buyers.items():
+        last = max((f["session_start"] for f in own if f["session_start"] is not None), default=None)
+        values[user] = (last or dt.datetime.min, len(own), round(sum(f["session_revenue"] for f in own), 2))
+    ordered = [sorted(v[i] for v in values.values()) for i in range(3)]
+    got = {r.user_id: r for r in insights.customer_scores(spark, folder).collect()}
+    assert set(got) == set(values)
+    for user, r in got.items():
+        last, purchases, revenue = values[user]
+        assert (r.last_purchase or dt.datetime.min, r.purchases) == (last, purchases)
+        assert r.revenue == pytest.approx(revenue)
+        scores = tuple(1 + 5 * bisect_left(ordered[i], v) // len(values) for i, v in enumerate(values[user]))
+        assert (r.recency_score, r.frequency_score, r.money_score) == scores
+
+
+def test_scores_of_few_and_equal_buyers(spark, folder):
+    facts = ShopTables(spark, folder).fct_sessions
+    few = accounts.customer_scores(facts.where("purchased = 1 AND user_id IS NOT NULL").limit(1))
+    assert [tuple(r)[4:] for r in few.collect()] == [(1, 1, 1)]
+    assert accounts.customer_scores(facts.limit(0)).collect() == []
+
+
+def groups(pairs):
+    """The smallest member of the group of each end of ``pairs``."""
+    near = defaultdict(set)
+    for a, b in pairs:
+        near[a].add(b)
+        near[b].add(a)
+    found = {}
+    for start in sorted(near):
+        todo = [] if start in found else [start]
+        while todo:
+            one = todo.pop()
+            if one not in found:
+                found[one] = start
+                todo += near[one]
+    return found
+
+
+def test_linked_accounts(spark, folder, staged):
+    users = defaultdict(set)
+    for _, user, session, *_ in staged:
+        if user is not None and session is not None:
+            users[session].add(user)
+    group = groups((min(u), other) for u in users.values() for other in u if other != min(u))
+    flagged = {r.user_id for r in ShopTables(spark, folder).session_anomalies.select("user_id").collect()}
+    size, bad = Counter(group.values()), Counter(g for u, g in group.items() if u in flagged)
+    assert rows(insights.linked_accounts(spark, folder)) == {(u, g, size[g], u in flagged, bad[g]) for u, g in group.items()}
+
+
+def test_long_chains_and_large_groups_of_accounts(spark, scratch):
+    # made up: a chain in mixed order, a session that many accounts share, and two accounts apart
+    chain = [f"c{i * 37 % 101:03}" for i in range(101)]
+    pairs = list(zip(chain, chain[1:])) + [("s000", f"s{i:03}") for i in range(1, 200)] + [("x", "y")]
+    links = spark.createDataFrame([(max(p), min(p)) for p in pairs], "a string, b string")
+    assert dict(map(tuple, accounts.smallest_linked(links, scratch).collect())) == groups(pairs)
+
+
+def test_explain_revenue_changes(spark, folder, staged):
+    sold = defaultdict(lambda: defaultdict(float))
+    for _, _, _, kind, product, _, price, time, _ in staged:
+        if kind == "purchase" and price is not None and time is not None:
+            sold[time.date()][product] += price
+    names = dict(ShopTables(spark, folder).products.select("product_id", "product_name").collect())
+    got = {r.sales_date: r for r in insights.explain_revenue_changes(spark, folder).collect()}
+    day, expected = min(sold) + dt.timedelta(days=1), set()
+    while day <= max(sold):
+        now, before = sold.get(day, {}), sold.get(day - dt.timedelta(days=1), {})
+        change = round(round(sum(now.values()), 2) - round(sum(before.values()), 2), 2)
+        if change:
+            expected.add(day)
+            own = {p: round(round(now.get(p, 0), 2) - round(before.get(p, 0), 2), 2) for p in {*now, *before}}
+            main = min(own, key=lambda p: (-own[p] if change > 0 else own[p], p is None, p or ""))
+            r = got[day]
+            assert (r.product_id, r.product_name) == (main, names.get(main))
+            assert (r.revenue, r.revenue_change, r.product_change) == pytest.approx((sum(now.values()), change, own[main]), abs=0.006)
+            assert r.explanation
+        day += dt.timedelta(days=1)
+    assert set(got) == expected
+
+
+def nearest_session(user, time, known):
+    """The nearest known session of the user within half an hour, and its distance in seconds."""
+    if user is None or time is None:
+        return None, None
+    near = [(abs(time - t), s) for t, s in known[user] if abs(time - t) <= lost_sessions.REACH]
+    gap, session = min(near, default=(None, None))
+    return session, None if gap is None else gap.total_seconds()
+
+
+def test_restore_session_ids(spark, folder, scratch, messages, staged):
+    known, expected = defaultdict(list), {}
+    for _, user, session, _, _, _, _, time, _ in staged:
+        if None not in (user, session, time):
+            known[user].append((time, session))
+    for arrival, partition, offset, payload in messages:
+        for _, user, session, _, _, _, _, time, _ in brute.stage([(payload, arrival)]):
+            if session is None:
+                session, gap = nearest_session(user, time, known)
+                expected[partition, offset] = (user, session, gap)
+    got = insights.restore_session_ids(spark, folder, scratch).collect()
+    assert len(got) == len(expected)
+    assert {(r[0], r[1]): tuple(r)[2:] for r in got} == expected
+    facts = read_table(spark, f"{scratch}/fct_sessions")
+    assert facts.agg(F.sum("total_events")).first()[0] == len(staged)
+
+
+def test_nearest_session_across_slots_and_ties(spark):
+    # made up: times in minutes around the borders of the half-hour slots
+    start = dt.datetime(2025, 3, 1)
+    times = {"a": [0, 29.5, 61, 120, 200], "b": [31, 61, 90, 120], "c": [30, 150]}
+    asked = [0, 15, 30, 30.25, 45.25, 59, 60, 105, 120, 150, 180, 180.5, 229.99, 230, 231]
+    events = [(i, "u", s, start + dt.timedelta(minutes=t)) for i, (s, t) in enumerate((s, t) for s, ts in times.items() for t in ts)]
+    lost = [(100 + i, "u", None, start + dt.timedelta(minutes=t)) for i, t in enumerate(asked)]
+    lost += [(200, None, None, start), (201, "u", None, None), (202, "other", None, start)]
+    staged = spark.createDataFrame(events + lost, "n int, user_id string, session_id string, event_timestamp timestamp_ntz")
+    known = defaultdict(list, u=[(t, s) for _, _, s, t in events])
+    got = {r.n: (r.restored_session_id, r.gap_seconds) for r in lost_sessions.restore_session_ids(staged).collect()}
+    assert got == {n: nearest_session(user, t, known) for n, user, _, t in lost}
