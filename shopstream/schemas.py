@@ -124,3 +124,10 @@ GENERATIONS = T.StructType([
     T.StructField("generation", T.StringType()),
     T.StructField("recorded_at", T.TimestampNTZType()),
 ])
+
+# The finished runs of the message archive, newest last.
+ARCHIVE_RUNS = T.StructType([
+    T.StructField("run", T.StringType()),
+    T.StructField("cut_off", T.TimestampNTZType()),
+    T.StructField("recorded_at", T.TimestampNTZType()),
+])
