@@ -157,6 +157,18 @@ def test_drain_keeps_the_runs_before_a_failure(spark, scratch):
     assert read_table(spark, f"{scratch}/log").count() == 40
 
 
+def test_each_drain_run_is_one_labelling_and_one_append(spark, scratch):
+    facts = many_sessions(spark, 40)
+
+    def spark_jobs(run_size):
+        group = f"drain in runs of {run_size}"
+        spark.sparkContext.setJobGroup(group, group)
+        jobs.drain_pending_intents(spark, facts, f"{scratch}/{run_size}", run_size=run_size)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert spark_jobs(5) - spark_jobs(10) == 2 * 4
+
+
 def test_log_views(spark):
     facts = golden_facts(spark)
     t1, t2 = dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3)
