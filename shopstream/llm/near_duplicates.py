@@ -15,8 +15,9 @@ with one text, the leader.  The first leaders are the texts whose shingles are t
 most common ones, which holds for the original of many edited copies.  Buckets that links
 don't connect as a whole are then divided by further samples of the band, so that
 texts meet their likeliest matches, and each part gets a leader drawn at random.
-So a text has at most one comparison per band and round, however large its group
-is.  Groups are what links connect.
+That connects most groups with one comparison per text, band and round, however
+large they are.  At last, all texts that share a bucket and still aren't connected
+are compared pair by pair.  Groups are what links connect.
 
 Texts with the same words, apart from case and punctuation, are copies and only
 one takes part.  That includes texts without words and null ones.  Shorter
@@ -44,6 +45,8 @@ GAP = r"[^\p{L}\p{N}]+"
 AT_ONCE = 2048
 #: How many samples of a band the texts of a bucket share, in each round.
 SHARED = (PER_BAND, 5, 8, 12)
+#: Texts of a bucket that one task compares with the others of that bucket.
+BLOCK = 500
 
 _random = np.random.default_rng(1)
 SEEDS = _random.integers(0, 1 << 63, (SAMPLES, 1), np.uint64)
@@ -168,6 +171,33 @@ def _members(texts: DataFrame, shared: int) -> DataFrame:
             .select(F.xxhash64("band", own).alias("bucket"), "id", "part", "common"))
 
 
+def _unconnected(texts: DataFrame, shared: int) -> DataFrame:
+    """The members of all buckets that hold more than one part."""
+    members = _members(texts.where("samples IS NOT NULL"), shared)
+    apart = (members.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+             .where("low <> high").select("bucket"))
+    return written(members.join(apart, "bucket"), "near_duplicates")
+
+
+def _with_leaders(members: DataFrame, n: int) -> DataFrame:
+    """Each text of a bucket with the leader that the bucket has in round ``n``."""
+    # a text has the same rank in all buckets, so that texts often meet the same leader again, which counts once
+    rank = F.struct(F.col("common") if n == 0 else F.xxhash64(F.lit(n), "id"), F.col("id"), F.col("part"))
+    leaders = members.groupBy("bucket").agg(F.max(rank).alias("first")).select(
+        "bucket", F.col("first.id").alias("first"), F.col("first.part").alias("first_part"))
+    return members.join(leaders, "bucket").where("part <> first_part")
+
+
+def _with_all(members: DataFrame) -> DataFrame:
+    """Every two texts of a bucket that lie in different parts, large buckets in blocks."""
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("id") / BLOCK).alias("blocks"))
+    members = members.join(sizes, "bucket")
+    own = members.select("bucket", F.pmod(F.xxhash64("id"), "blocks").alias("block"), "id", "part")
+    others = members.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+                            F.col("id").alias("first"), F.col("part").alias("first_part"))
+    return own.join(others, ["bucket", "block"]).where("part < first_part")
+
+
 def group_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``group_id``, the smallest id of its group, for every row of ``documents``."""
     kind = documents.schema[key].dataType.simpleString()
@@ -180,28 +210,28 @@ def group_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
                      .agg(F.min("id").alias("id"), F.first("samples").alias("samples"), F.first("common").alias("common")),
                      "near_duplicates")
 
-    groups = rest = written(firsts.withColumn("part", F.col("id")), "near_duplicates")
-    for n, shared in enumerate(SHARED):
-        members = _members(rest.where("samples IS NOT NULL"), shared)
-        apart = (members.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-                 .where("low <> high").select("bucket"))
-        members = written(members.join(apart, "bucket"), "near_duplicates")
-        if members.isEmpty():
-            break
-        # a text has the same rank in all buckets, so that texts often meet the same leader again, which counts once
-        rank = F.struct(F.col("common") if n == 0 else F.xxhash64(F.lit(n), "id"), F.col("id"), F.col("part"))
-        leaders = members.groupBy("bucket").agg(F.max(rank).alias("first")).select(
-            "bucket", F.col("first.id").alias("first"), F.col("first.part").alias("first_part"))
-        pairs = (members.join(leaders, "bucket").where("part <> first_part")
-                 .select("id", "part", "first", "first_part").distinct())
-        links = written(pairs.join(texts, "id").withColumnRenamed("text", "own")
+    def linked(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        """``groups`` after all ``pairs`` are compared in full."""
+        links = written(pairs.select("id", "part", "first", "first_part").distinct()
+                        .join(texts, "id").withColumnRenamed("text", "own")
                         .join(texts.select(F.col("id").alias("first"), "text"), "first")
                         .select("part", "first_part", word_names(F.lower("own"), GAP).alias("words"), words.alias("first_words"))
                         .mapInArrow(_compare(factors), f"a {kind}, b {kind}"), "near_duplicates").distinct()
         moved = connected(links).select(F.col("id").alias("part"), F.col("part").alias("joined"))
-        groups = written(groups.join(moved, "part", "left")
-                         .select("id", "copy", "samples", "common", F.coalesce("joined", "part").alias("part")), "near_duplicates")
-        rest = groups.join(members.select("id").distinct(), "id", "left_semi")
+        return written(groups.join(moved, "part", "left")
+                       .select("id", "copy", "samples", "common", F.coalesce("joined", "part").alias("part")), "near_duplicates")
+
+    groups = written(firsts.withColumn("part", F.col("id")), "near_duplicates")
+    members = first_members = _unconnected(groups, SHARED[0])
+    for n in range(len(SHARED)):
+        if members.isEmpty():
+            break
+        groups = linked(groups, _with_leaders(members, n))
+        if n + 1 < len(SHARED):
+            members = _unconnected(groups.join(members.select("id").distinct(), "id", "left_semi"), SHARED[n + 1])
+    members = _unconnected(groups.join(first_members.select("id").distinct(), "id", "left_semi"), SHARED[0])
+    if not members.isEmpty():
+        groups = linked(groups, _with_all(members))
     smallest = groups.groupBy("part").agg(F.min("id").alias("group_id"))
     groups = groups.join(smallest, "part").select("copy", "group_id")
     return (signed.select("id", "copy").join(groups, "copy", "left")
