@@ -16,8 +16,13 @@ most common ones, which holds for the original of many edited copies.  Buckets t
 don't connect as a whole are then divided by further samples of the band, so that
 texts meet their likeliest matches, and each part gets a leader drawn at random.
 That connects most groups with one comparison per text, band and round, however
-large they are.  At last, all texts that share a bucket and still aren't connected
-are compared pair by pair.  Groups are what links connect.
+large they are.
+
+An exact search finds every other link between texts of buckets that are still not
+connected as a whole.  Each text takes its rarest shingles, until the others weigh too
+little for a similar text to share only those.  So two similar texts have one of
+them in common, and texts that merely share a common passage never meet.  Groups
+are what links connect.
 
 Texts with the same words, apart from case and punctuation, are copies and only
 one takes part.  That includes texts without words and null ones.  Shorter
@@ -27,11 +32,12 @@ texts than a shingle have copies only.  Rows without an id get a null group.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.tables import written
@@ -45,8 +51,10 @@ GAP = r"[^\p{L}\p{N}]+"
 AT_ONCE = 2048
 #: How many samples of a band the texts of a bucket share, in each round.
 SHARED = (PER_BAND, 5, 8, 12)
-#: Texts of a bucket that one task compares with the others of that bucket.
-BLOCK = 500
+#: Ratio of the steps by which texts with a common shingle are sorted by size.
+STEP = 1.05
+#: Allowance for rounded sums of weights.
+ROUNDING = 1e-5
 
 _random = np.random.default_rng(1)
 SEEDS = _random.integers(0, 1 << 63, (SAMPLES, 1), np.uint64)
@@ -77,12 +85,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      ["counter", "n"])
 
 
-def shingle_factors(texts: DataFrame) -> np.ndarray:
-    """The inverse document frequency factor of each counter, from all texts (``words``)."""
+def _counted(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all texts (``words``) fall on each counter, and last, how many texts there are."""
     total = np.zeros(COUNTERS + 1, np.int64)
     for counter, n in texts.select("words").mapInArrow(_count, "counter int, n long").groupBy("counter").agg(
             F.sum("n")).collect():  # at most COUNTERS + 1 rows
         total[counter] = n
+    return total
+
+
+def shingle_factors(texts: DataFrame) -> np.ndarray:
+    """The inverse document frequency factor of each counter, from all texts (``words``)."""
+    total = _counted(texts)
     counts, n = total[:-1], max(2, total[-1])
     seen = np.clip(counts - counts.mean(), 1, n)
     return (1 - IDF_SHARE * np.log(seen) / np.log(n)).astype(np.float32)
@@ -171,14 +185,17 @@ def _members(texts: DataFrame, shared: int) -> DataFrame:
             .select(F.xxhash64("band", own).alias("bucket"), "id", "part", "common"))
 
 
-def _unconnected(texts: DataFrame, shared: int) -> DataFrame:
+def _apart(members: DataFrame) -> DataFrame:
     """The members of all buckets that hold more than one part."""
-    members = _members(texts.where("samples IS NOT NULL"), shared)
     apart = (members.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
              .where("low <> high").select("bucket"))
     return written(members.join(apart, "bucket"), "near_duplicates")
 
 
+def _unconnected(texts: DataFrame, shared: int) -> DataFrame:
+    return _apart(_members(texts.where("samples IS NOT NULL"), shared))
+
+
 def _with_leaders(members: DataFrame, n: int) -> DataFrame:
     """Each text of a bucket with the leader that the bucket has in round ``n``."""
     # a text has the same rank in all buckets, so that texts often meet the same leader again, which counts once
@@ -188,14 +205,55 @@ def _with_leaders(members: DataFrame, n: int) -> DataFrame:
     return members.join(leaders, "bucket").where("part <> first_part")
 
 
-def _with_all(members: DataFrame) -> DataFrame:
-    """Every two texts of a bucket that lie in different parts, large buckets in blocks."""
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("id") / BLOCK).alias("blocks"))
-    members = members.join(sizes, "bucket")
-    own = members.select("bucket", F.pmod(F.xxhash64("id"), "blocks").alias("block"), "id", "part")
-    others = members.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-                            F.col("id").alias("first"), F.col("part").alias("first_part"))
-    return own.join(others, ["bucket", "block"]).where("part < first_part")
+def _rarest(factors: np.ndarray, counts: np.ndarray) -> Callable:
+    """The rarest shingles of each text, of which any similar text shares one.
+
+    ``most`` is the greatest size of a similar text that shares this shingle and no rarer one.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, buckets, sizes, greatest = [], [np.empty(0, np.uint64)], [np.empty(0)], [np.empty(0)]
+            for words in _each(batch, "words"):
+                names, weights = _weighted(words, factors)
+                order = np.lexsort((names, counts[(names % np.uint64(COUNTERS)).astype(np.int64)]))
+                left = np.cumsum(weights[order][::-1], dtype=np.float64)[::-1]
+                size = left[0] if len(left) else 0.0
+                # similar texts share at least SIMILARITY / (1 + SIMILARITY) of both sizes together
+                most = left * (1 + 1 / SIMILARITY) * (1 + ROUNDING) - size
+                n = np.count_nonzero(most >= SIMILARITY * size * (1 - ROUNDING))
+                rows.append(n)
+                buckets.append(names[order[:n]])
+                sizes.append(np.full(n, size))
+                greatest.append(most[:n])
+            at = pa.array(np.repeat(np.arange(len(rows)), np.array(rows, np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(buckets).view(np.int64)), batch.column("id").take(at), batch.column("part").take(at),
+                 pa.array(np.concatenate(sizes)), pa.array(np.concatenate(greatest))], ["bucket", "id", "part", "size", "most"])
+    return run
+
+
+def _with_similar(texts: DataFrame, factors: np.ndarray) -> DataFrame:
+    """Every two of ``texts`` (``id, part, words``) that lie in different parts and can be similar.
+
+    They share one of their rarest shingles, and their sizes allow for all that each has before it.
+    """
+    kind = texts.schema["id"].dataType.simpleString()
+    counts = _counted(texts)[:-1]
+    members = _apart(texts.select("id", "part", "words").mapInArrow(
+        _rarest(factors, counts), f"bucket long, id {kind}, part {kind}, size double, most double"))
+
+    def step(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(STEP))
+
+    size, most = F.col("size"), F.col("most")
+    smaller = members.where(most >= size).select("bucket", "id", "part", "size", "most", step(size).alias("low"),
+                                                 F.explode(F.sequence(step(size), step(most))).alias("high"))
+    larger = members.select("bucket", F.col("id").alias("first"), F.col("part").alias("first_part"), size.alias("first_size"),
+                            most.alias("first_most"), step(size).alias("high"),
+                            F.explode(F.sequence(step(size * SIMILARITY * (1 - ROUNDING)), step(F.least(size, most)))).alias("low"))
+    return (smaller.join(larger, ["bucket", "low", "high"])
+            .where("part <> first_part AND first_size <= most AND size <= first_most")
+            .where(F.struct("size", "id") < F.struct("first_size", "first")))
 
 
 def group_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -231,7 +289,9 @@ def group_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
             members = _unconnected(groups.join(members.select("id").distinct(), "id", "left_semi"), SHARED[n + 1])
     members = _unconnected(groups.join(first_members.select("id").distinct(), "id", "left_semi"), SHARED[0])
     if not members.isEmpty():
-        groups = linked(groups, _with_all(members))
+        rest = written(members.select("id", "part").distinct().join(texts, "id").select("id", "part", words.alias("words")),
+                       "near_duplicates")
+        groups = linked(groups, _with_similar(rest, factors))
     smallest = groups.groupBy("part").agg(F.min("id").alias("group_id"))
     groups = groups.join(smallest, "part").select("copy", "group_id")
     return (signed.select("id", "copy").join(groups, "copy", "left")
