@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm import decontamination, near_duplicates, packing, quality, substrings
 from shopstream.llm.queries import word_tokenizer
-from shopstream.llm.tables import read, written
+from shopstream.llm.tables import read, set_aside, written
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,14 +26,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def unrepeated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without passages that stand earlier; texts that lose nothing keep their white space."""
-    left = substrings.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept").distinct().alias("left")
-    given = docs.alias("given")
-    text = F.coalesce("left.kept", "given.text")
-    columns = {c: F.col(f"given.`{c}`") for c in docs.columns} | {"text": text}
-    if "n_chars" in columns:
-        columns["n_chars"] = F.when(F.col("left.kept").isNull(), columns["n_chars"]).otherwise(F.length(text))
-    return (given.join(left, F.col("given.doc_id") == F.col("left.doc_id"), "left")
-            .select(*(value.alias(c) for c, value in columns.items())))
+    rows, restore = set_aside(docs, "doc_id", "text", "n_chars")
+    left = substrings.remove_repeats(rows)
+    changed = {"text": F.col("kept"), "n_chars": F.length("kept")}
+    left = left.withColumns({c: F.when(F.col("n_removed") > 0, value).otherwise(F.col(c))
+                             for c, value in changed.items() if c in docs.columns})
+    return restore(left.drop("n_words", "n_removed", "kept")).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

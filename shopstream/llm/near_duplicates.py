@@ -268,30 +268,39 @@ def group_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
                      .agg(F.min("id").alias("id"), F.first("samples").alias("samples"), F.first("common").alias("common")),
                      "near_duplicates")
 
-    def linked(groups: DataFrame, pairs: DataFrame) -> DataFrame:
-        """``groups`` after all ``pairs`` are compared in full."""
-        links = written(pairs.select("id", "part", "first", "first_part").distinct()
-                        .join(texts, "id").withColumnRenamed("text", "own")
-                        .join(texts.select(F.col("id").alias("first"), "text"), "first")
-                        .select("part", "first_part", word_names(F.lower("own"), GAP).alias("words"), words.alias("first_words"))
-                        .mapInArrow(_compare(factors), f"a {kind}, b {kind}"), "near_duplicates").distinct()
+    def alike(pairs: DataFrame) -> DataFrame:
+        """The links between parts that remain of ``pairs`` after each is compared in full."""
+        return written(pairs.select("id", "part", "first", "first_part").distinct()
+                       .join(texts, "id").withColumnRenamed("text", "own")
+                       .join(texts.select(F.col("id").alias("first"), "text"), "first")
+                       .select("part", "first_part", word_names(F.lower("own"), GAP).alias("words"), words.alias("first_words"))
+                       .mapInArrow(_compare(factors), f"a {kind}, b {kind}"), "near_duplicates").distinct()
+
+    def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+        """``groups`` with one part for all parts that ``links`` connect."""
         moved = connected(links).select(F.col("id").alias("part"), F.col("part").alias("joined"))
-        return written(groups.join(moved, "part", "left")
-                       .select("id", "copy", "samples", "common", F.coalesce("joined", "part").alias("part")), "near_duplicates")
+        return written(groups.join(moved, "part", "left").withColumn("part", F.coalesce("joined", "part")).drop("joined"),
+                       "near_duplicates")
 
-    groups = written(firsts.withColumn("part", F.col("id")), "near_duplicates")
+    groups = apart = firsts.withColumn("part", F.col("id"))
+    links = groups.select(F.col("id").alias("a"), F.col("part").alias("b")).limit(0)
     members = first_members = _unconnected(groups, SHARED[0])
     for n in range(len(SHARED)):
         if members.isEmpty():
             break
-        groups = linked(groups, _with_leaders(members, n))
+        found = alike(_with_leaders(members, n))
+        links = links.union(found)
         if n + 1 < len(SHARED):
-            members = _unconnected(groups.join(members.select("id").distinct(), "id", "left_semi"), SHARED[n + 1])
-    members = _unconnected(groups.join(first_members.select("id").distinct(), "id", "left_semi"), SHARED[0])
+            # the other texts get their parts once, at the end: none of them meets another part in the next rounds
+            apart = joined(apart.join(members.select("id").distinct(), "id", "left_semi"), found)
+            members = _unconnected(apart, SHARED[n + 1])
+    met = groups.join(first_members.select("id").distinct(), "id", "left_semi")
+    members = _unconnected(joined(met, links), SHARED[0])
     if not members.isEmpty():
         rest = written(members.select("id", "part").distinct().join(texts, "id").select("id", "part", words.alias("words")),
                        "near_duplicates")
-        groups = linked(groups, _with_similar(rest, factors))
+        links = links.union(alike(_with_similar(rest, factors)))
+    groups = joined(groups, links)
     smallest = groups.groupBy("part").agg(F.min("id").alias("group_id"))
     groups = groups.join(smallest, "part").select("copy", "group_id")
     return (signed.select("id", "copy").join(groups, "copy", "left")

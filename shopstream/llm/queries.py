@@ -83,7 +83,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that stand earlier in the corpus."""
-    return (substrings.remove_repeats(read(spark, folder, "documents"))
+    return (substrings.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
             .select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")))
 
 

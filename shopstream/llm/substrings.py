@@ -27,8 +27,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shopstream.llm.tables import batch_parts, written
+from shopstream.llm.tables import batch_parts, set_aside, written
 from shopstream.llm.words import flat, joined, mix, strings, word_names
 
 WINDOW = 20
@@ -125,14 +126,22 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out.append(b" ".join(left).decode())
             counts.append(len(own))
             removed.append(len(own) - len(left))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-                                          pa.array(out, pa.string())], ["id", "n_words", "n_removed", "kept"])
+        given = [c for c in batch.schema.names if c not in ("words", "shared", "earliest")]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in given), pa.array(counts, pa.int64()),
+                                          pa.array(removed, pa.int64()), pa.array(out, pa.string())],
+                                         [*given, "n_words", "n_removed", "kept"])
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``n_words``, ``n_removed`` and ``kept``, the remaining words joined by single spaces."""
+    """``documents`` with ``n_words``, ``n_removed`` and ``kept``, the remaining words joined by single spaces.
+
+    A column named like one of these gives way to it.  All others come along, so
+    that callers need no second join, which would move all texts again.
+    """
     kind = documents.schema[key].dataType.simpleString()
-    texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    rows, restore = set_aside(documents, key, text)
+    others = [c for c in rows.columns if c not in (key, text)]
+    texts = rows.select(F.col(key).alias("id"), F.col(text).alias("text"), *others)
     names = word_names(F.col("text"), GAP)
     anchors = (texts.where("id IS NOT NULL").select("id", names.alias("words"))
                .mapInArrow(_anchors, f"id {kind}, at int, name long"))
@@ -146,8 +155,12 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
                 .groupBy("e.id").agg(F.collect_list("e.start").alias("earliest")))
     found = written(shared.join(earliest, "id", "left"), "repeats")
     none = F.array().cast("array<bigint>")
-    return (texts.join(found, "id", "left")
-            .select("id", "text", F.when(F.col("shared").isNotNull(), names).otherwise(none).alias("words"),
-                    F.coalesce("shared", none).alias("shared"), F.coalesce("earliest", none).alias("earliest"))
-            .mapInArrow(_cut, f"id {kind}, n_words long, n_removed long, kept string")
-            .withColumnRenamed("id", key))
+    schema = StructType()
+    for field in texts.schema:
+        schema.add(field.name, field.dataType)
+    schema.add("n_words", "long").add("n_removed", "long").add("kept", "string")
+    return restore(texts.join(found, "id", "left")
+                   .select("id", "text", *others, F.when(F.col("shared").isNotNull(), names).otherwise(none).alias("words"),
+                           F.coalesce("shared", none).alias("shared"), F.coalesce("earliest", none).alias("earliest"))
+                   .mapInArrow(_cut, schema)
+                   .select(F.col("id").alias(key), F.col("text").alias(text), *others, "n_words", "n_removed", "kept"))
